@@ -1,0 +1,90 @@
+"""A plain-Python reading of feed snapshots, used to check the Spark jobs.
+
+It follows the same rules with the standard library's XML parser, one body
+at a time, so it is only fit for small test tables.
+"""
+
+from __future__ import annotations
+
+import re
+import xml.etree.ElementTree as ET
+from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
+
+ATOM = "{http://www.w3.org/2005/Atom}"
+
+
+def _strip(text):
+    if text is None:
+        return None
+    return re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", text)
+
+
+def _rfc822(text):
+    if text is None:
+        return None
+    try:
+        dt = parsedate_to_datetime(text.strip())
+    except (TypeError, ValueError, IndexError):
+        return None
+    if dt is None or dt.tzinfo is None:
+        return None
+    return dt.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def _iso(text):
+    if text is None:
+        return None
+    try:
+        dt = datetime.fromisoformat(text.strip().replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    if dt.tzinfo is None:
+        return dt
+    return dt.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def _local(tag: str) -> str:
+    return tag.rsplit("}", 1)[-1]
+
+
+def classify(body):
+    """('rss'|'atom', root) or (reason, None)."""
+    if body is None or body.strip() == "":
+        return "empty", None
+    try:
+        root = ET.fromstring(body)
+    except ET.ParseError:
+        return "malformed", None
+    name = _local(root.tag)
+    if name == "rss":
+        return "rss", root
+    if name == "feed":
+        return "atom", root
+    return "not_a_feed", None
+
+
+def items(feed_url, fetched_at, body):
+    kind, root = classify(body)
+    out = []
+    if kind == "rss":
+        channel = root.find("channel")
+        for pos, it in enumerate(channel.findall("item") if channel is not None else []):
+            def text(tag):
+                e = it.find(tag)
+                return None if e is None else _strip(e.text or "")
+            cat = it.find("category")
+            out.append((feed_url, fetched_at, pos, text("title"), text("link"), text("description"),
+                        None if cat is None else _strip(cat.text or ""), None, _rfc822(text("pubDate")), None))
+    elif kind == "atom":
+        for pos, e in enumerate(root.findall(f"{ATOM}entry")):
+            def text(tag):
+                x = e.find(f"{ATOM}{tag}")
+                return None if x is None else _strip(x.text or "")
+            link = e.find(f"{ATOM}link")
+            author = e.find(f"{ATOM}author/{ATOM}name")
+            content = text("content")
+            out.append((feed_url, fetched_at, pos, text("title"), None if link is None else _strip(link.get("href")),
+                        content if content is not None else text("summary"), None,
+                        None if author is None else _strip(author.text or ""), _iso(text("published")), _iso(text("updated"))))
+    return kind, out
