@@ -8,6 +8,8 @@ query keeps (Parquet column pruning and filter pushdown still apply).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlot import schemas
@@ -17,6 +19,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_source_path(path: str) -> str:
+    """A path the file stream source accepts.
+
+    The stream source needs a folder or a glob; a table stored as a single
+    file is addressed by a glob that matches exactly that file.
+    """
+    local = path[len("file:") :] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local) and not any(ch in local for ch in "*?[{"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Batch read of a named table.  ``fmt``/``options`` pass other sources through."""
     reader = spark.read.format(fmt).options(**options)
@@ -32,4 +46,4 @@ def stream_table(
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(stream_source_path(table_path(folder, name)))
