@@ -1,0 +1,78 @@
+"""Drop re-sent adverts from the listing stream within a horizon of ingest time.
+
+Per listing the first message is kept; a later one is kept only when its
+ingest time is at least ``horizon`` after the listing's last kept message.
+The state per listing is that one timestamp, and it is dropped once the
+event-time watermark has passed ``last kept + horizon`` (any later message
+would be kept anyway), so state lives only for the horizon.
+
+Within a micro-batch each listing's messages are taken in order of ingest
+time, partition and offset, so the result does not depend on how messages
+are grouped into micro-batches as long as no message arrives after a
+message of the same listing with a later ingest time (that is, ingest
+times are in order per listing across micro-batches).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from motorlot.functions.text import strip_text
+from motorlot.operators import messages
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = "msg_partition int, msg_offset long, listing_id string, ingested_at timestamp"
+STATE_SCHEMA = "last_kept long"
+
+
+def keyed_messages(stream: DataFrame) -> DataFrame:
+    """Parsed messages with a usable link and ingest time, keyed by listing id."""
+    parsed = messages.parse_messages(stream, keep=("msg_partition", "msg_offset"))
+    link = strip_text(F.col("link"))
+    usable = parsed.where(link.isNotNull() & (link != "") & F.col("ingested_at").isNotNull())
+    return usable.select("msg_partition", "msg_offset", F.sha2(link, 256).alias("listing_id"), "ingested_at")
+
+
+def _keep_first_per_horizon(horizon_micros: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(["ingested_at", "msg_partition", "msg_offset"], kind="mergesort")
+        last = state.get[0] if state.exists else None
+        ts = pdf["ingested_at"].astype("int64") // 1000  # nanoseconds -> microseconds
+        keep = []
+        for t in ts:
+            if last is None or t >= last + horizon_micros:
+                keep.append(True)
+                last = int(t)
+            else:
+                keep.append(False)
+        state.update((last,))
+        state.setTimeoutTimestamp(int((last + horizon_micros) // 1000) + 1)
+        yield pdf[keep][["msg_partition", "msg_offset", "listing_id", "ingested_at"]]
+
+    return step
+
+
+def dedupe_stream(stream: DataFrame, horizon: str = "1 hour", horizon_micros: int = 3_600_000_000) -> DataFrame:
+    """Kept messages of a (streaming or batch) message frame."""
+    keyed = keyed_messages(stream).withWatermark("ingested_at", horizon)
+    return keyed.groupBy("listing_id").applyInPandasWithState(
+        _keep_first_per_horizon(horizon_micros),
+        outputStructType=OUTPUT_SCHEMA,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )

@@ -1,0 +1,76 @@
+"""Streaming ingest of landed feed snapshots into the listings store.
+
+Each micro-batch is handled by ``foreachBatch`` as one idempotent unit:
+rejects and new versions are written under the batch id (a retried batch
+overwrites its own folders), and a new snapshot of the current listings is
+written as ``v=<batch id>`` from the previous snapshot plus the batch's
+versions.  Current rows are chosen by a merge order that does not depend
+on arrival (ingest time, then the store's tie rules), so late snapshots
+and any split into micro-batches give the same current listings.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from motorlot import schemas
+from motorlot.operators import ingest
+from motorlot.operators.listings import VERSION_COLUMNS
+from motorlot.sources.tables import stream_source_path
+
+
+class FeedIngestStream:
+    def __init__(self, spark: SparkSession, source: str, stored: DataFrame, root: str, max_files_per_trigger: int | None = None) -> None:
+        self.spark, self.source, self.stored, self.root = spark, source, stored, root
+        self.max_files_per_trigger = max_files_per_trigger
+        self.checkpoint = f"{root}/checkpoint"
+
+    def _previous_current(self, batch_id: int) -> DataFrame:
+        try:
+            snaps = self.spark.read.parquet(f"{self.root}/current")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            snaps = None
+        if snaps is not None:
+            last = snaps.where(F.col("v") < batch_id).agg(F.max("v")).first()[0]
+            if last is not None:
+                return snaps.where(F.col("v") == last).drop("v")
+        return ingest.current_by_ingest(ingest.ordered_stored(self.stored), keep_order=True).select("listing_id", *VERSION_COLUMNS, "_order")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        versions, rejects = ingest.new_versions(batch)
+        versions = versions.persist()
+        try:
+            rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
+            versions.write.mode("overwrite").parquet(f"{self.root}/versions/batch_id={batch_id}")
+            merged = self._previous_current(batch_id).unionByName(ingest.ordered_new(versions))
+            current = ingest.current_by_ingest(merged, keep_order=True).select("listing_id", *VERSION_COLUMNS, "_order")
+            current.write.mode("overwrite").parquet(f"{self.root}/current/v={batch_id}")
+        finally:
+            versions.unpersist()
+
+    def run_available(self) -> None:
+        reader = self.spark.readStream.schema(schemas.FEED_SNAPSHOTS)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        stream = reader.parquet(stream_source_path(self.source))
+        query = (
+            stream.writeStream.foreachBatch(self._process)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+
+    def current(self) -> DataFrame:
+        """The latest committed snapshot of the current listings."""
+        try:
+            snaps = self.spark.read.parquet(f"{self.root}/current")
+        except Exception:
+            return ingest.current_by_ingest(ingest.ordered_stored(self.stored))
+        latest = snaps.agg(F.max("v")).first()[0]
+        return snaps.where(F.col("v") == latest).drop("v", "_order")
