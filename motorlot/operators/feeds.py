@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlot.functions.text import strip_text
+from motorlot.operators.copies import drop_copies
 from motorlot.functions.time import iso_timestamp, rfc822_timestamp
 
 # One schema for both feed formats.  Unknown elements are ignored; a body
@@ -37,8 +38,12 @@ ITEM_COLUMNS = ["feed_url", "fetched_at", "item_pos", "title", "link", "message"
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshots stored twice (same feed and fetch time) count once."""
-    return snapshots.dropDuplicates(["feed_url", "fetched_at"])
+    """Snapshots stored twice (same feed and fetch time) count once.
+
+    Only the two key columns are shuffled to find the copies; bodies of
+    snapshots stored once are never shuffled.
+    """
+    return drop_copies(snapshots, ["feed_url", "fetched_at"])
 
 
 def market_of(feed_url: Column) -> Column:
@@ -90,9 +95,10 @@ def _reject(reason: Column) -> Column:
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Parse every body exactly once into rows of items or one reject row.
 
-    Output: ``feed_url, fetched_at, body, item_pos, it`` where ``it`` is a
+    Output: ``feed_url, fetched_at, item_pos, it, body`` where ``it`` is a
     struct with ``reason`` (NULL for an item; 'empty', 'malformed' or
-    'not_a_feed' for a rejected snapshot) and the item fields.  Items and
+    'not_a_feed' for a rejected snapshot) and the item fields, and
+    ``body`` is the original text on reject rows only.  Items and
     rejects are told apart by the generated column only, so Catalyst cannot
     move the split below the parse and parse a body twice.
     """
@@ -108,7 +114,11 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(F.col("root") == "feed", F.transform(F.coalesce(F.col("doc.entry"), F.array()), _atom_entry))
         .otherwise(_reject(F.lit("not_a_feed")))
     )
-    return parsed.select("feed_url", "fetched_at", "body", F.posexplode(rows).alias("item_pos", "it"))
+    exploded = parsed.select("feed_url", "fetched_at", "body", F.posexplode(rows).alias("item_pos", "it"))
+    # Keep the body only on reject rows, so items never repeat their body.
+    return exploded.select(
+        "feed_url", "fetched_at", "item_pos", "it", F.when(F.col("it.reason").isNotNull(), F.col("body")).alias("body")
+    )
 
 
 def items_of(parsed: DataFrame) -> DataFrame:

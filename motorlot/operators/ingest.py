@@ -28,26 +28,33 @@ from motorlot.session import checkpoint_root
 ITEM_KEY = ["feed_url", "fetched_at", "item_pos"]
 
 
-def new_versions(snapshots: DataFrame, markets: Sequence[str] = ("ua", "pl")) -> tuple[DataFrame, DataFrame]:
-    """``(versions, rejects)`` of a batch of snapshots.
-
-    Versions carry the listing columns with ``ingested_at`` = the snapshot's
-    fetch time, plus ``feed_url`` and ``item_pos`` for provenance.
-    """
+def parse_batch(snapshots: DataFrame, markets: Sequence[str] = ("ua", "pl")) -> DataFrame:
+    """Parsed rows (items and rejects) of the distinct snapshots of the given markets."""
     wanted = F.lit(False)
     for m in markets:
         wanted = wanted | (feeds.market_of(F.col("feed_url")) == m)
-    snaps = feeds.distinct_snapshots(snapshots.where(wanted))
-    parsed = feeds.parse_snapshots(snaps)
+    return feeds.parse_snapshots(feeds.distinct_snapshots(snapshots.where(wanted)))
+
+
+def versions_of(parsed: DataFrame, markets: Sequence[str] = ("ua", "pl")) -> DataFrame:
+    """New listing versions of parsed rows, ``ingested_at`` = the snapshot's fetch time.
+
+    Besides the listing columns they carry ``feed_url`` and ``item_pos`` for
+    provenance and tie-breaking.
+    """
     items = feeds.items_of(parsed)
     versions = None
     for m in markets:
         part = normalize.normalize_listings(items, normalize.MARKETS[m])
         versions = part if versions is None else versions.unionByName(part)
-    versions = versions.withColumn("ingested_at", F.col("fetched_at")).select(
-        "listing_id", *VERSION_COLUMNS, "feed_url", "item_pos"
-    )
-    return versions, feeds.rejects_of(parsed)
+    return versions.withColumn("ingested_at", F.col("fetched_at")).select("listing_id", *VERSION_COLUMNS, "feed_url", "item_pos")
+
+
+def new_versions(snapshots: DataFrame, markets: Sequence[str] = ("ua", "pl")) -> tuple[DataFrame, DataFrame]:
+    """``(versions, rejects)`` of a batch of snapshots (lazy; stage ``parse_batch``
+    first when both are needed, so bodies are parsed once)."""
+    parsed = parse_batch(snapshots, markets)
+    return versions_of(parsed, markets), feeds.rejects_of(parsed)
 
 
 def _stored_order() -> Column:
@@ -74,8 +81,12 @@ ORDER_TYPE = "struct<ingested_at:timestamp,stored:int,seq:bigint,feed_url:string
 
 
 def ordered_stored(stored: DataFrame) -> DataFrame:
-    """Stored versions with their merge order (copies sharing a seq dropped)."""
-    return stored_versions(stored).select("listing_id", *VERSION_COLUMNS, _stored_order().alias("_order"))
+    """Stored versions with their merge order.
+
+    Copies sharing a ``seq`` are identical and tie in the order, so the
+    aggregation that picks current rows absorbs them without a dedupe.
+    """
+    return stored.select("listing_id", *VERSION_COLUMNS, _stored_order().alias("_order"))
 
 
 def ordered_new(versions: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlot import schemas
+from motorlot.operators.copies import drop_copies
 
 VERSION_COLUMNS = [name for name, _ in schemas.LISTING_ATTRIBUTES]
 
@@ -63,4 +64,4 @@ def resolve_current(log: DataFrame) -> DataFrame:
 
 def stored_versions(versions: DataFrame) -> DataFrame:
     """The version log without stored copies (rows sharing a ``seq``)."""
-    return versions.dropDuplicates(["seq"])
+    return drop_copies(versions, ["seq"])

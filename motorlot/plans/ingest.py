@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlot.operators import ingest, messages
+from motorlot.operators import feeds, ingest, messages
 from motorlot.operators.listings import VERSION_COLUMNS
 from motorlot.plans.common import new_table_path, start, table, write_and_read
 from motorlot.sources.tables import table_path
@@ -14,14 +14,23 @@ from motorlot.streaming.ingest import FeedIngestStream
 CURRENT_COLUMNS = ["listing_id", *VERSION_COLUMNS]
 
 
-def _run_batch(spark: SparkSession, folder: str, markets: tuple[str, ...], work: str, publish: bool = False):
-    """Parse, quarantine, append and merge one batch of landed snapshots."""
+def _run_batch(spark: SparkSession, folder: str, markets: tuple[str, ...], work: str, publish: bool = False, repeat: bool = False):
+    """Parse, quarantine, append and merge one batch of landed snapshots.
+
+    With ``repeat`` the same batch is appended a second time, as a retried
+    run would, which must leave the log unchanged.
+    """
     snapshots = table(spark, folder, "feed_snapshots")
     stored = table(spark, folder, "listing_versions").where(F.col("market").isin(*markets))
-    versions, rejects = ingest.new_versions(snapshots, markets)
-    write_and_read(rejects, f"{work}/rejects")
+    staged = write_and_read(ingest.parse_batch(snapshots, markets), f"{work}/staged")  # bodies parsed once
+    versions = ingest.versions_of(staged, markets).persist()
+    write_and_read(feeds.rejects_of(staged), f"{work}/rejects")
     log = ingest.VersionLog(spark, stored, f"{work}/versions")
-    log.append(versions, ingest.content_batch_id(snapshots))
+    batch_id = ingest.content_batch_id(snapshots)
+    log.append(versions, batch_id)
+    if repeat:
+        log.append(versions, batch_id)
+    versions.unpersist()
     if publish:
         appended = log.appended().where(F.col("market") == "ua")
         appended.select(messages.wire_json("ingested_at").alias("value")).write.mode("overwrite").text(f"{work}/wire")
@@ -32,8 +41,7 @@ def upsert_listing_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The version log after appending the feeds' versions (twice: the rerun adds nothing)."""
     start(spark)
     work = new_table_path(spark, "upsert")
-    log = _run_batch(spark, folder, ("ua", "pl"), work)
-    log.append(ingest.new_versions(table(spark, folder, "feed_snapshots"))[0], ingest.content_batch_id(table(spark, folder, "feed_snapshots")))
+    log = _run_batch(spark, folder, ("ua", "pl"), work, repeat=True)
     return log.versions().drop("seq")
 
 
