@@ -54,3 +54,8 @@ def decimal_number(col: Column) -> Column:
 def no_nan(col: Column) -> Column:
     """NaN becomes NULL; other values pass."""
     return F.when(~F.isnan(col), col)
+
+
+def link_fingerprint(link: Column) -> Column:
+    """Listing identity: lowercase hex SHA-256 of the stripped link."""
+    return F.sha2(strip_text(link), 256)

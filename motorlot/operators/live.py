@@ -40,6 +40,16 @@ def _not_excluded(col: Column, csv: str | None) -> Column:
     return col.isNull() | ~F.array_contains(excluded, col)
 
 
+def exclude_brands(csv: str | None) -> Column:
+    """Drop exact (case-sensitive) brand matches; rows without a brand stay."""
+    return _not_excluded(F.col("category"), csv)
+
+
+def exclude_models(csv: str | None) -> Column:
+    """Drop exact model matches; rows without a model stay."""
+    return _not_excluded(F.col("model"), csv)
+
+
 def live_condition(spec: LiveFilterSpec) -> Column:
     cond = _not_excluded(F.col("category"), spec.exclude_brands) & _not_excluded(F.col("model"), spec.exclude_models)
     if spec.year_from is not None or spec.year_to is not None:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlot import schemas
 from motorlot.functions.text import numeric_attribute, strip_text
 
 RAW_FIELDS = ["raw_model", "raw_year", "raw_engine", "raw_price", "raw_mileage"]
@@ -150,15 +151,47 @@ def normalize_listings(items: DataFrame, market: Market) -> DataFrame:
         "published",
         "updated",
     )
+    return typed.withColumn("tags", parse_tags(market)).select(*LISTING_OUTPUT)
+
+
+def parse_tags(market: Market) -> Column:
+    """Parse markers of a typed listing row, in a fixed order.
+
+    Ukrainian: ``parse_failure`` when the price, or both mileage and engine,
+    are missing.  Polish: ``parse_failure`` when price or mileage is missing,
+    then ``mileage_parsed`` when mileage was read.
+    """
     price = F.col(market.price_column)
     if market.name == "ua":
         failed = price.isNull() | (F.col("race_km").isNull() & F.col("engine_cubic_cm").isNull())
-        tags = F.when(failed, F.array(F.lit("parse_failure"))).otherwise(F.array().cast("array<string>"))
-    else:
-        tags = F.array_compact(
-            F.array(
-                F.when(price.isNull() | F.col("race_km").isNull(), F.lit("parse_failure")),
-                F.when(F.col("race_km").isNotNull(), F.lit("mileage_parsed")),
-            )
+        return F.when(failed, F.array(F.lit("parse_failure"))).otherwise(F.array().cast("array<string>"))
+    return F.array_compact(
+        F.array(
+            F.when(price.isNull() | F.col("race_km").isNull(), F.lit("parse_failure")),
+            F.when(F.col("race_km").isNotNull(), F.lit("mileage_parsed")),
         )
-    return typed.withColumn("tags", tags).select(*LISTING_OUTPUT)
+    )
+
+
+# Feed envelope fields that never reach the listings store.
+ENVELOPE = ["@version", "author", "tags", "Feed"]
+
+
+def drop_envelope(df: DataFrame) -> DataFrame:
+    """Remove feed envelope fields, whichever of them are present."""
+    return df.drop(*[c for c in ENVELOPE if c in df.columns])
+
+
+def conform_listings(df: DataFrame) -> DataFrame:
+    """Any listing-shaped frame in the store's types and column order.
+
+    Numbers given as text become doubles (NULL if they do not parse), times
+    become timestamps, and absent columns are typed NULLs.
+    """
+    cols = []
+    for field in schemas.CURRENT_LISTINGS.fields:
+        if field.name in df.columns:
+            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -214,3 +214,44 @@ def model_row(model: PriceModel, trained_at: Column | None = None) -> list[Colum
         F.lit(model.mean_race_km).alias("mean_race_km"),
         F.lit(model.mean_year).alias("mean_year"),
     ]
+
+
+def training_frame(listings: DataFrame) -> DataFrame:
+    """The seven training columns, price renamed to ``label``."""
+    return listings.select("category", F.col(LABEL).alias("label"), *FEATURES, "model", "published")
+
+
+def limit_training_rows(rows: DataFrame, n: int | None = 100, order: str = "listing_id") -> DataFrame:
+    """The first ``n`` rows by ``order`` (a repeatable limit); ``None`` keeps all."""
+    return rows if n is None else rows.orderBy(order).limit(n)
+
+
+def split_train_test(rows: DataFrame, seed: int = SPLIT_SEED, cut: str = SPLIT_CUT) -> tuple[DataFrame, DataFrame]:
+    """``(train, test)`` by the seeded link hash; both sides depend only on the link."""
+    s = side(F.col("link"), seed, cut)
+    return rows.where(s == "train"), rows.where(s == "test")
+
+
+def assemble_features(df: DataFrame, output: str = "features") -> DataFrame:
+    """The ``[engine_cubic_cm, race_km, year]`` vector used by Spark ML models."""
+    return VectorAssembler(inputCols=FEATURES, outputCol=output, handleInvalid="keep").transform(df)
+
+
+def predict_prices(df: DataFrame, model: PriceModel | PipelineModel) -> DataFrame:
+    """Add ``prediction``: a parameter model fills features in place; a fitted
+    Spark ML pipeline is applied as is and its feature vector dropped."""
+    if isinstance(model, PriceModel):
+        return score(df, model)
+    return model.transform(df).drop("features")
+
+
+def evaluate_r2(scored: DataFrame) -> Column:
+    """Aggregate expression for holdout R squared (``1 - SSE/SST``)."""
+    err2 = F.pow(F.col(LABEL) - F.col("prediction"), 2)
+    return F.lit(1.0) - F.try_divide(F.sum(err2), F.var_pop(F.col(LABEL)) * F.count(F.lit(1)))
+
+
+def evaluate_rmse(scored: DataFrame) -> Column:
+    """Aggregate expression for holdout root mean squared error."""
+    err2 = F.pow(F.col(LABEL) - F.col("prediction"), 2)
+    return F.sqrt(F.try_divide(F.sum(err2), F.count(F.lit(1)).cast("double")))

@@ -47,3 +47,11 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(table_path(folder, name)))
+
+
+def scan_listings(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Read a listings collection (version log or current table); Parquet by default.
+
+    Other stores are reached through their Spark format name and options.
+    """
+    return spark.read.format(fmt).options(**options).load(path)

@@ -46,22 +46,22 @@ def _keep_first_per_horizon(horizon_micros: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(["ingested_at", "msg_partition", "msg_offset"], kind="mergesort")
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(["ingested_at", "msg_partition", "msg_offset"], kind="mergesort")
         last = state.get[0] if state.exists else None
-        ts = pdf["ingested_at"].astype("int64") // 1000  # nanoseconds -> microseconds
-        keep = []
-        for t in ts:
+        ts = (pdf["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64")).tolist()
+        keep = [False] * len(ts)
+        for i, t in enumerate(ts):
             if last is None or t >= last + horizon_micros:
-                keep.append(True)
-                last = int(t)
-            else:
-                keep.append(False)
+                keep[i] = True
+                last = t
         state.update((last,))
         state.setTimeoutTimestamp(int((last + horizon_micros) // 1000) + 1)
-        yield pdf[keep][["msg_partition", "msg_offset", "listing_id", "ingested_at"]]
+        yield pdf.loc[pdf.index[keep], ["msg_partition", "msg_offset", "listing_id", "ingested_at"]]
 
     return step
 
