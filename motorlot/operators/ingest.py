@@ -161,8 +161,12 @@ class VersionLog:
         base = self.stored.agg(F.max("seq")).first()[0] or 0
         if prior is not None:
             others = prior.where(F.col("batch_id") != batch_id)
-            fresh = fresh.join(others.select(*ITEM_KEY), ITEM_KEY, "left_anti")
             base = max(base, others.agg(F.max("seq")).first()[0] or 0)
+            span = fresh.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
+            if span["lo"] is not None:
+                # Only appended rows fetched within this batch's span can be the same items.
+                seen = others.where(F.col("fetched_at").between(F.lit(span["lo"]), F.lit(span["hi"]))).select(*ITEM_KEY)
+                fresh = fresh.join(seen, ITEM_KEY, "left_anti")
         numbered = number_rows(fresh, ["fetched_at", "feed_url", "item_pos"], int(base) + 1)
         out = numbered.select("listing_id", "seq", *VERSION_COLUMNS, *ITEM_KEY)
         out.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
