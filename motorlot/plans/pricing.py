@@ -41,7 +41,7 @@ def impute_price_features(spark: SparkSession, folder: str) -> DataFrame:
 def training_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows kept by the default limit of 100 (by listing id) and their two sides."""
     start(spark)
-    kept = _training_rows(spark, folder).orderBy("listing_id").limit(100)
+    kept = pricing.limit_training_rows(_training_rows(spark, folder), 100)
     s = pricing.side(F.col("link"))
     return kept.agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from motorlot.operators import feeds
-from tests.feed_reference import items as reference_items
+from tests.plain_feeds import items as plain_items
 
 
 def _snapshot_rows(folder):
@@ -32,12 +32,12 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_items_and_rejects_match_reference(spark, which, request):
+def test_items_and_rejects_match_plain_python(spark, which, request):
     folder = request.getfixturevalue(which)
     snapshots = spark.read.parquet(os.path.join(folder, "feed_snapshots.parquet"))
     expected_items, expected_rejects = [], []
     for r in _snapshot_rows(folder):
-        kind, rows = reference_items(r["feed_url"], _norm(r["fetched_at"]), r["body"])
+        kind, rows = plain_items(r["feed_url"], _norm(r["fetched_at"]), r["body"])
         if kind in ("rss", "atom"):
             expected_items.extend(rows)
         else:

@@ -105,7 +105,7 @@ def test_tail_delivers_each_row_once_across_restarts(spark, sf001, tmp_path):
     assert out.count() == log.count() == out.select("seq").distinct().count()
 
 
-def _dedupe_reference(spark, folder):
+def _dedupe_by_hand(spark, folder):
     from motorlot.operators.messages import parse_messages
     import hashlib
 
@@ -124,11 +124,11 @@ def _dedupe_reference(spark, folder):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_dedupe_matches_reference(spark, which, request, tmp_path):
+def test_dedupe_matches_hand_replay(spark, which, request, tmp_path):
     folder = request.getfixturevalue(which)
     stream = read_message_stream(spark, os.path.join(folder, "listing_messages.parquet"))
     out = run_to_sink(dedupe_stream(stream), str(tmp_path / "o"), str(tmp_path / "c"))
-    assert sorted((r.msg_partition, r.msg_offset) for r in out.collect()) == _dedupe_reference(spark, folder)
+    assert sorted((r.msg_partition, r.msg_offset) for r in out.collect()) == _dedupe_by_hand(spark, folder)
 
 
 def test_alerts_never_repeat_across_restarts(spark, sf001, tmp_path):
