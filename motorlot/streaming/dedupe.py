@@ -2,9 +2,10 @@
 
 Per listing the first message is kept; a later one is kept only when its
 ingest time is at least ``horizon`` after the listing's last kept message.
-The state per listing is that one timestamp, and it is dropped once the
-event-time watermark has passed ``last kept + horizon`` (any later message
-would be kept anyway), so state lives only for the horizon.
+The state per listing is that one timestamp, kept in a map per hash bucket
+of listings, and it is dropped once the event-time watermark has passed
+``last kept + horizon`` (any later message would be kept anyway), so state
+lives only for the horizon.
 
 Within a micro-batch each listing's messages are taken in order of ingest
 time, partition and offset, so the result does not depend on how messages
@@ -30,7 +31,7 @@ from motorlot.operators import messages
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "msg_partition int, msg_offset long, listing_id string, ingested_at timestamp"
-STATE_SCHEMA = "last_kept long"
+STATE_SCHEMA = "ids array<string>, last_kept array<long>"
 
 
 def keyed_messages(stream: DataFrame) -> DataFrame:
@@ -42,34 +43,53 @@ def keyed_messages(stream: DataFrame) -> DataFrame:
 
 
 def _keep_first_per_horizon(horizon_micros: int):
+    """The per-bucket step: replay each listing's messages against its last kept time.
+
+    State is a bucket's map listing -> last kept time (microseconds); an entry
+    is dropped once the watermark is past ``last kept + horizon``, because
+    every later message of that listing is then kept anyway.
+    """
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        last = dict(zip(*state.get)) if state.exists else {}
+        frames = [f for f in batches if len(f)]
+        kept = None
+        if frames:
+            pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            pdf = pdf.sort_values(["listing_id", "ingested_at", "msg_partition", "msg_offset"], kind="mergesort")
+            ids = pdf["listing_id"].tolist()
+            ts = pdf["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+            keep = [False] * len(ts)
+            for i, (lid, t) in enumerate(zip(ids, ts)):
+                prev = last.get(lid)
+                if prev is None or t >= prev + horizon_micros:
+                    keep[i] = True
+                    last[lid] = t
+            kept = pdf.loc[pdf.index[keep], ["msg_partition", "msg_offset", "listing_id", "ingested_at"]]
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        last = {lid: t for lid, t in last.items() if t + horizon_micros >= watermark_us}
+        if last:
+            state.update((list(last.keys()), list(last.values())))
+            state.setTimeoutTimestamp(int((min(last.values()) + horizon_micros) // 1000) + 1)
+        elif state.exists:
             state.remove()
-            return
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        if len(pdf) > 1:
-            pdf = pdf.sort_values(["ingested_at", "msg_partition", "msg_offset"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        ts = (pdf["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64")).tolist()
-        keep = [False] * len(ts)
-        for i, t in enumerate(ts):
-            if last is None or t >= last + horizon_micros:
-                keep[i] = True
-                last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(int((last + horizon_micros) // 1000) + 1)
-        yield pdf.loc[pdf.index[keep], ["msg_partition", "msg_offset", "listing_id", "ingested_at"]]
+        if kept is not None and len(kept):
+            yield kept
 
     return step
 
 
-def dedupe_stream(stream: DataFrame, horizon: str = "1 hour", horizon_micros: int = 3_600_000_000) -> DataFrame:
-    """Kept messages of a (streaming or batch) message frame."""
+def dedupe_stream(stream: DataFrame, horizon: str = "1 hour", horizon_micros: int = 3_600_000_000, buckets: int | None = None) -> DataFrame:
+    """Kept messages of a (streaming or batch) message frame.
+
+    Listings are grouped into ``buckets`` hash buckets (default: the
+    session's shuffle partitions) so the state step runs once per bucket and
+    micro-batch rather than once per listing.
+    """
+    n = buckets or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keyed = keyed_messages(stream).withWatermark("ingested_at", horizon)
-    return keyed.groupBy("listing_id").applyInPandasWithState(
+    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("listing_id"), F.lit(n)))
+    return keyed.groupBy("_bucket").applyInPandasWithState(
         _keep_first_per_horizon(horizon_micros),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
