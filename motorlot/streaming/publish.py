@@ -1,0 +1,33 @@
+"""Publish normalised Ukrainian adverts to the wire as snapshots land.
+
+Each micro-batch of landed snapshots is parsed, normalised and written as
+JSON text under ``batch_id=<id>``; a retried batch overwrites its own
+folder, so the published set is the same as the batch job's however the
+snapshots are split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from motorlot.operators import feeds, messages, normalize
+from motorlot.sources.feeds import read_feeds
+
+
+def publish_batch(snapshots: DataFrame) -> DataFrame:
+    """Wire messages (``value``) of every normalised Ukrainian advert in ``snapshots``."""
+    ua = normalize.normalize_listings(feeds.feed_items(snapshots), normalize.UA)
+    return messages.wire_value(ua)
+
+
+def publish_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start an ``availableNow`` stream from landed snapshots to JSON text under ``sink``."""
+    if not checkpoint:
+        raise ValueError("a checkpoint location is required")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch).write.mode("overwrite").text(f"{sink}/batch_id={batch_id}")
+
+    stream = read_feeds(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

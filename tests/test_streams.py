@@ -165,3 +165,18 @@ def test_stream_ingest_equals_batch_ingest_in_any_order(spark, sf001, tmp_path):
     got = job.current()
     assert got.count() == expected.count()
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_publishing_as_a_stream_equals_the_batch(spark, sf001, tmp_path):
+    from motorlot.streaming.publish import publish_batch, publish_stream
+
+    snaps = spark.read.parquet(os.path.join(sf001, "feed_snapshots.parquet"))
+    src = str(tmp_path / "landed")
+    for path, chunk in _land(snaps, src, 3, ["fetched_at", "feed_url"]):
+        _write(spark, snaps.schema, path, chunk)
+    q = publish_stream(spark, src, str(tmp_path / "wire"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    q.awaitTermination()
+    streamed = spark.read.text(str(tmp_path / "wire")).select("value")
+    batch = publish_batch(snaps)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
