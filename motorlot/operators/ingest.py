@@ -154,7 +154,7 @@ class VersionLog:
                 return None
             raise
 
-    def append(self, versions: DataFrame, batch_id: str) -> int:
+    def append(self, versions: DataFrame, batch_id: str) -> None:
         """Append a batch of new versions; re-appending a batch replaces it."""
         prior = self.appended()
         fresh = versions.withColumn("fetched_at", F.col("ingested_at"))
@@ -162,15 +162,15 @@ class VersionLog:
         if prior is not None:
             others = prior.where(F.col("batch_id") != batch_id)
             base = max(base, others.agg(F.max("seq")).first()[0] or 0)
-            span = fresh.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
+            span = fresh.agg(F.unix_micros(F.min("fetched_at")).alias("lo"), F.unix_micros(F.max("fetched_at")).alias("hi")).first()
             if span["lo"] is not None:
                 # Only appended rows fetched within this batch's span can be the same items.
-                seen = others.where(F.col("fetched_at").between(F.lit(span["lo"]), F.lit(span["hi"]))).select(*ITEM_KEY)
+                lo, hi = F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
+                seen = others.where(F.col("fetched_at").between(lo, hi)).select(*ITEM_KEY)
                 fresh = fresh.join(seen, ITEM_KEY, "left_anti")
         numbered = number_rows(fresh, ["fetched_at", "feed_url", "item_pos"], int(base) + 1)
         out = numbered.select("listing_id", "seq", *VERSION_COLUMNS, *ITEM_KEY)
         out.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
-        return self.spark.read.parquet(f"{self.root}/batch_id={batch_id}").count()
 
     def versions(self) -> DataFrame:
         """Every version once: stored rows (origin 'stored') and appended ones ('feed')."""
