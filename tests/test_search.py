@@ -109,3 +109,20 @@ def test_flagship_plan_is_a_bounded_top_k_without_python(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan
     assert "partial_max_by" in plan
+
+
+def test_search_over_compacted_table_pushes_ranges_into_the_scan(spark, sf001, tmp_path):
+    from motorlot.operators.listings import latest_listings
+
+    versions = spark.read.parquet(f"{sf001}/listing_versions.parquet")
+    latest_listings(versions).write.partitionBy("market").parquet(str(tmp_path / "current"))
+    current = spark.read.parquet(str(tmp_path / "current"))
+    spec = search.SearchSpec(brands="Opel, Land Rover", period_range=1, period_unit="MONTHS")
+    hits = search.search_current(current, spec, "2024-04-01 00:00:00")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = spark._jvm.PythonSQLUtils.explainString(hits._jdf.queryExecution(), "formatted")
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(year,2000.0)" in plan
+    assert "LessThanOrEqual(price_usd,20000.0)" in plan and "LessThan(published," in plan
+    expected = search.search_listings(versions, spec, "2024-04-01 00:00:00")
+    assert hits.exceptAll(expected).count() == 0 and expected.exceptAll(hits).count() == 0
