@@ -126,3 +126,12 @@ def test_search_over_compacted_table_pushes_ranges_into_the_scan(spark, sf001, t
     assert "LessThanOrEqual(price_usd,20000.0)" in plan and "LessThan(published," in plan
     expected = search.search_listings(versions, spec, "2024-04-01 00:00:00")
     assert hits.exceptAll(expected).count() == 0 and expected.exceptAll(hits).count() == 0
+
+
+def test_bulk_searches_join_on_keys(spark, sf001):
+    from motorlot.plans.saved import lookup_and_search, run_saved_searches, run_search_requests
+
+    for job in (run_saved_searches, run_search_requests, lookup_and_search):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, job.__name__
+        assert "HashJoin" in plan or "SortMergeJoin" in plan, job.__name__
