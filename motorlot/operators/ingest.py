@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorlot import schemas
 from motorlot.operators import feeds, normalize
 from motorlot.operators.listings import VERSION_COLUMNS, latest_by, stored_versions
 from motorlot.session import checkpoint_root
@@ -189,6 +188,3 @@ class VersionLog:
             ordered = ordered.unionByName(ordered_new(prior))
         return current_by_ingest(ordered)
 
-
-def current_schema() -> list[str]:
-    return [f.name for f in schemas.CURRENT_LISTINGS.fields]

@@ -49,19 +49,6 @@ def latest_listings(versions: DataFrame) -> DataFrame:
     return current_listings(versions, VERSION_COLUMNS, keep_seq=True).select("listing_id", "seq", *VERSION_COLUMNS)
 
 
-def resolve_current(log: DataFrame) -> DataFrame:
-    """Current listings of a merged log ordered by ``ingested_at`` then ``_tie``.
-
-    ``_tie`` is a struct that ranks versions written at the same instant
-    (stored before new, later arrival first).  The output has the current
-    listing columns without ``seq``.
-    """
-    order = F.struct(F.col("ingested_at"), F.col("_tie"))
-    return latest_by(log.withColumn("_order", order), "listing_id", "_order", VERSION_COLUMNS).select(
-        "listing_id", *VERSION_COLUMNS
-    )
-
-
 def stored_versions(versions: DataFrame) -> DataFrame:
     """The version log without stored copies (rows sharing a ``seq``)."""
     return drop_copies(versions, ["seq"])

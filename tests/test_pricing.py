@@ -89,3 +89,10 @@ def test_every_stored_model_is_ranked(spark, sf001):
     assert [r.rank for r in out] == list(range(1, len(out) + 1))
     assert all(out[i].rmse <= out[i + 1].rmse for i in range(len(out) - 1))
     assert out[0].n_test > 0 and F is not None
+
+
+def test_metric_expressions_agree_with_metrics(spark):
+    df = spark.createDataFrame([(1.0, 1.5), (2.0, 1.0), (4.0, 3.0)], "price_usd double, prediction double")
+    row = df.agg(pricing.evaluate_r2(df).alias("r2"), pricing.evaluate_rmse(df).alias("rmse")).first()
+    m = pricing.metrics(df).first()
+    assert abs(row.r2 - m.r2) < 1e-12 and abs(row.rmse - m.rmse) < 1e-12

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from motorlot.functions.time import period_start, utc
 from motorlot.operators import search

@@ -6,11 +6,10 @@ import os
 import time
 
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from motorlot.operators import model_store, pricing
+from motorlot.operators import model_store
 from motorlot.streaming.alerts import saved_search_alerts
 from motorlot.streaming.dedupe import dedupe_stream
 from motorlot.streaming.scored_log import run_to_sink, tail_scored
