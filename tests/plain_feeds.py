@@ -88,3 +88,48 @@ def items(feed_url, fetched_at, body):
                         content if content is not None else text("summary"), None,
                         None if author is None else _strip(author.text or ""), _iso(text("published")), _iso(text("updated"))))
     return kind, out
+
+
+UA_LABELS = {"model": "Модель", "year": "Рік випуску", "engine_cubic_cm": "Об'єм двигуна", "price": "Ціна", "race_km": "Пробіг"}
+PL_LABELS = {"model": "Model", "year": "Rok produkcji", "price": "Cena", "race_km": "Przebieg"}
+
+
+def attributes(message, labels):
+    """First value of each labelled fragment, split at commas and first colons."""
+    found = {}
+    if message is None:
+        return {k: None for k in labels}
+    for fragment in message.split(","):
+        if ":" not in fragment:
+            continue
+        k, v = fragment.split(":", 1)
+        k, v = k.strip(" "), v.strip(" ")
+        for field, label in labels.items():
+            if k == label and field not in found:
+                found[field] = v
+    return {f: (found.get(f) or None) for f in labels}
+
+
+def first_number(text):
+    if text is None:
+        return None
+    m = re.search(r"[+-]?[0-9]+", text.replace(" ", ""))
+    return float(m.group(0)) if m else None
+
+
+def normalize(item, market):
+    """Typed listing fields of one item row (a dict), or None when its link is blank."""
+    link = _strip(item["link"])
+    if not link:
+        return None
+    a = attributes(item["message"], UA_LABELS if market == "ua" else PL_LABELS)
+    year, km = first_number(a["year"]), first_number(a["race_km"])
+    engine = first_number(a.get("engine_cubic_cm")) if market == "ua" else None
+    price = first_number(a["price"])
+    if market == "ua":
+        tags = ["parse_failure"] if price is None or (km is None and engine is None) else []
+        usd, zl = price, None
+    else:
+        tags = (["parse_failure"] if price is None or km is None else []) + (["mileage_parsed"] if km is not None else [])
+        usd, zl = None, price
+    return dict(link=link, model=a["model"], year=year, race_km=km, engine_cubic_cm=engine, price_usd=usd, price_zl=zl, tags=tags)

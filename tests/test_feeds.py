@@ -46,3 +46,37 @@ def test_items_and_rejects_match_plain_python(spark, which, request):
     assert sorted(got, key=repr) == sorted(expected_items, key=repr)
     rej = [(r.feed_url, _norm(r.fetched_at), r.reason) for r in feeds.feed_rejects(snapshots).collect()]
     assert sorted(rej, key=repr) == sorted(expected_rejects, key=repr)
+
+
+@pytest.mark.parametrize("market", ["ua", "pl"])
+def test_normalised_rows_match_plain_python(spark, sf001, market):
+    from motorlot.operators import normalize
+    from tests.plain_feeds import normalize as plain_normalize
+
+    items = feeds.feed_items(spark.read.parquet(os.path.join(sf001, "feed_snapshots.parquet")))
+    rows = [r.asDict() for r in items.where(items.market == market).collect()]
+    expected = {}
+    for r in rows:
+        n = plain_normalize(r, market)
+        if n is not None:
+            expected[(r["feed_url"], r["fetched_at"], r["item_pos"])] = n
+    got = normalize.normalize_listings(items, normalize.MARKETS[market]).collect()
+    assert len(got) == len(expected)
+    for g in got:
+        e = expected[(g.feed_url, g.fetched_at, g.item_pos)]
+        assert {k: g[k] for k in e} == e
+
+
+def test_link_ids_match_plain_python(spark, sf001):
+    import hashlib
+
+    items = feeds.feed_items(spark.read.parquet(os.path.join(sf001, "feed_snapshots.parquet")))
+    counts: dict[str, list] = {}
+    for r in items.collect():
+        link = None if r.link is None else r.link.strip(" \t\n\r\x0b\x0c")
+        if link:
+            entry = counts.setdefault(link, [0, r.fetched_at])
+            entry[0] += 1
+            entry[1] = min(entry[1], r.fetched_at)
+    got = {r.link: (r.listing_id, r.n_items, r.first_fetched_at) for r in feeds.feed_link_ids(items).collect()}
+    assert got == {k: (hashlib.sha256(k.encode()).hexdigest(), n, t) for k, (n, t) in counts.items()}
