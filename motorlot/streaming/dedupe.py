@@ -2,16 +2,20 @@
 
 Per listing the first message is kept; a later one is kept only when its
 ingest time is at least ``horizon`` after the listing's last kept message.
-The state per listing is that one timestamp, kept in a map per hash bucket
-of listings, and it is dropped once the event-time watermark has passed
-``last kept + horizon`` (any later message would be kept anyway), so state
-lives only for the horizon.
-
-Within a micro-batch each listing's messages are taken in order of ingest
-time, partition and offset, so the result does not depend on how messages
-are grouped into micro-batches as long as no message arrives after a
-message of the same listing with a later ingest time (that is, ingest
-times are in order per listing across micro-batches).
+
+Messages may reach the stream out of ingest-time order.  A message is
+therefore decided only once the event-time watermark (the latest ingest
+time seen, minus ``lateness``) has passed it: until then it waits in the
+state, and messages are decided per listing in order of ingest time,
+partition and offset.  The result is the same however the stream is split
+into micro-batches, as long as no message is later than ``lateness``
+(Spark drops such messages).  The state per listing is its last kept time,
+dropped once the watermark is past ``last kept + horizon`` (any later
+message is kept anyway), plus the messages still waiting.
+
+Listings are grouped into hash buckets so the state step runs once per
+bucket and micro-batch.  Messages still waiting when a finite replay ends
+are decided by ``flush_waiting`` from the query's checkpointed state.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -31,7 +35,11 @@ from motorlot.operators import messages
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "msg_partition int, msg_offset long, listing_id string, ingested_at timestamp"
-STATE_SCHEMA = "ids array<string>, last_kept array<long>"
+STATE_SCHEMA = (
+    "ids array<string>, last_kept array<long>, "
+    "wait_ids array<string>, wait_ts array<long>, wait_partition array<int>, wait_offset array<long>"
+)
+HOUR_MICROS = 3_600_000_000
 
 
 def keyed_messages(stream: DataFrame) -> DataFrame:
@@ -42,57 +50,107 @@ def keyed_messages(stream: DataFrame) -> DataFrame:
     return usable.select("msg_partition", "msg_offset", F.sha2(link, 256).alias("listing_id"), "ingested_at")
 
 
-def _keep_first_per_horizon(horizon_micros: int):
-    """The per-bucket step: replay each listing's messages against its last kept time.
+def _decide(ready: list[tuple], last: dict, horizon_micros: int) -> list[tuple]:
+    """Keep-or-drop for messages ``(listing, ts, partition, offset)`` in order; updates ``last``."""
+    kept = []
+    for lid, t, part, off in sorted(ready, key=lambda m: (m[0], m[1], m[2], m[3])):
+        prev = last.get(lid)
+        if prev is None or t >= prev + horizon_micros:
+            kept.append((part, off, lid, t))
+            last[lid] = t
+    return kept
+
+
+def _frame(kept: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(kept, columns=["msg_partition", "msg_offset", "listing_id", "ingested_at"])
+    frame["ingested_at"] = pd.to_datetime(frame["ingested_at"], unit="us")
+    return frame.astype({"msg_partition": "int32", "msg_offset": "int64"})
 
-    State is a bucket's map listing -> last kept time (microseconds); an entry
-    is dropped once the watermark is past ``last kept + horizon``, because
-    every later message of that listing is then kept anyway.
-    """
 
+def _step(horizon_micros: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = dict(zip(*state.get)) if state.exists else {}
-        frames = [f for f in batches if len(f)]
-        kept = None
-        if frames:
-            pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            pdf = pdf.sort_values(["listing_id", "ingested_at", "msg_partition", "msg_offset"], kind="mergesort")
-            ids = pdf["listing_id"].tolist()
-            ts = pdf["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-            keep = [False] * len(ts)
-            for i, (lid, t) in enumerate(zip(ids, ts)):
-                prev = last.get(lid)
-                if prev is None or t >= prev + horizon_micros:
-                    keep[i] = True
-                    last[lid] = t
-            kept = pdf.loc[pdf.index[keep], ["msg_partition", "msg_offset", "listing_id", "ingested_at"]]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        last = {lid: t for lid, t in last.items() if t + horizon_micros >= watermark_us}
-        if last:
-            state.update((list(last.keys()), list(last.values())))
-            state.setTimeoutTimestamp(int((min(last.values()) + horizon_micros) // 1000) + 1)
+        if state.exists:
+            ids, last_kept, w_ids, w_ts, w_part, w_off = state.get
+            last = dict(zip(ids, last_kept))
+            waiting = list(zip(w_ids, w_ts, w_part, w_off))
+        else:
+            last, waiting = {}, []
+        for f in batches:
+            if len(f):
+                ts = f["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+                waiting.extend(zip(f["listing_id"].tolist(), ts, f["msg_partition"].tolist(), f["msg_offset"].tolist()))
+        watermark = state.getCurrentWatermarkMs() * 1000
+        ready = [m for m in waiting if m[1] <= watermark]
+        waiting = [m for m in waiting if m[1] > watermark]
+        kept = _decide(ready, last, horizon_micros)
+        last = {lid: t for lid, t in last.items() if t + horizon_micros > watermark}
+        if last or waiting:
+            state.update(
+                (
+                    list(last.keys()),
+                    list(last.values()),
+                    [m[0] for m in waiting],
+                    [m[1] for m in waiting],
+                    [m[2] for m in waiting],
+                    [m[3] for m in waiting],
+                )
+            )
+            due = [t + horizon_micros for t in last.values()] + [m[1] for m in waiting]
+            state.setTimeoutTimestamp(max(int(min(due) // 1000), state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        if kept is not None and len(kept):
-            yield kept
+        if kept:
+            yield _frame(kept)
 
     return step
 
 
-def dedupe_stream(stream: DataFrame, horizon: str = "1 hour", horizon_micros: int = 3_600_000_000, buckets: int | None = None) -> DataFrame:
-    """Kept messages of a (streaming or batch) message frame.
+def dedupe_stream(
+    stream: DataFrame,
+    lateness: str = "1 hour",
+    horizon_micros: int = HOUR_MICROS,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Kept messages of a streaming message frame (decided as the watermark passes them).
 
-    Listings are grouped into ``buckets`` hash buckets (default: the
-    session's shuffle partitions) so the state step runs once per bucket and
-    micro-batch rather than once per listing.
+    ``buckets`` defaults to the session's shuffle partitions.
     """
     n = buckets or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    keyed = keyed_messages(stream).withWatermark("ingested_at", horizon)
+    keyed = keyed_messages(stream).withWatermark("ingested_at", lateness)
     keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("listing_id"), F.lit(n)))
     return keyed.groupBy("_bucket").applyInPandasWithState(
-        _keep_first_per_horizon(horizon_micros),
+        _step(horizon_micros),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def _flush(horizon_micros: int):
+    def flush(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        kept = []
+        for row in pdf.itertuples(index=False):
+            last = dict(zip(row.ids, row.last_kept))
+            waiting = list(zip(row.wait_ids, row.wait_ts, row.wait_partition, row.wait_offset))
+            kept.extend(_decide(waiting, last, horizon_micros))
+        if kept:
+            yield _frame(kept)
+
+    return flush
+
+
+def flush_waiting(spark: SparkSession, checkpoint: str, horizon_micros: int = HOUR_MICROS) -> DataFrame:
+    """Decide the messages still waiting in a stopped dedupe query's state.
+
+    For a finite replay, the stream's output plus these rows is the whole
+    result.  The state is read from the checkpoint as of its last commit.
+    """
+    state = spark.read.format("statestore").load(checkpoint).select("key._bucket", "value.groupState.*")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = _flush(horizon_micros)
+        for pdf in batches:
+            yield from step(pdf)
+
+    return state.mapInPandas(run, OUTPUT_SCHEMA)

@@ -124,12 +124,31 @@ def _dedupe_by_hand(spark, folder):
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_dedupe_matches_hand_replay(spark, which, request, tmp_path):
+    from motorlot.streaming.dedupe import flush_waiting
+
     folder = request.getfixturevalue(which)
     stream = read_message_stream(spark, os.path.join(folder, "listing_messages.parquet"))
     out = run_to_sink(dedupe_stream(stream), str(tmp_path / "o"), str(tmp_path / "c"))
+    out = out.unionByName(flush_waiting(spark, str(tmp_path / "c")))
     assert sorted((r.msg_partition, r.msg_offset) for r in out.collect()) == _dedupe_by_hand(spark, folder)
 
 
+def test_dedupe_does_not_depend_on_the_split(spark, sf001, tmp_path):
+    from motorlot.streaming.dedupe import flush_waiting
+
+    msgs = _messages(spark, sf001)
+    src = str(tmp_path / "topic")
+    # Arrival order follows broker time, which is a few minutes out of ingest-time order.
+    for path, chunk in _land(msgs, src, 5, ["msg_time", "msg_partition", "msg_offset"]):
+        _write(spark, msgs.schema, path, chunk)
+    stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    out = run_to_sink(dedupe_stream(stream), str(tmp_path / "o"), str(tmp_path / "c"))
+    emitted = out.count()
+    out = out.unionByName(flush_waiting(spark, str(tmp_path / "c")))
+    assert 0 < emitted < out.count()
+    assert sorted((r.msg_partition, r.msg_offset) for r in out.collect()) == _dedupe_by_hand(spark, sf001)
+
+
 def test_alerts_never_repeat_across_restarts(spark, sf001, tmp_path):
     msgs = _messages(spark, sf001)
     saved = spark.read.parquet(os.path.join(sf001, "saved_searches.parquet"))
