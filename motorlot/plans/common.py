@@ -32,5 +32,12 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_current(df: DataFrame, path: str) -> DataFrame:
+    """Write a current-listings table partitioned by market, each file sorted by
+    publication time so Parquet row-group statistics let recency filters skip
+    most of it; return it read back."""
+    return write_and_read(df.sortWithinPartitions("market", "published"), path, partition_by=["market"])
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlot.operators import feeds, ingest, messages
 from motorlot.operators.listings import VERSION_COLUMNS
-from motorlot.plans.common import new_table_path, start, table, write_and_read
+from motorlot.plans.common import new_table_path, start, table, write_and_read, write_current
 from motorlot.sources.tables import table_path
 from motorlot.streaming.ingest import FeedIngestStream
 
@@ -50,7 +50,7 @@ def ingest_feed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
     work = new_table_path(spark, "ingest")
     log = _run_batch(spark, folder, ("ua", "pl"), work)
-    return write_and_read(log.current().select(*CURRENT_COLUMNS), f"{work}/current", partition_by=["market"])
+    return write_current(log.current().select(*CURRENT_COLUMNS), f"{work}/current")
 
 
 def ingest_ua_feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlot.operators import listings, search
-from motorlot.plans.common import FLAGSHIP_BRANDS, REPORT_NOW, new_table_path, start, table, write_and_read
+from motorlot.plans.common import FLAGSHIP_BRANDS, REPORT_NOW, new_table_path, start, table, write_current
 
 FLAGSHIP = search.SearchSpec(
     brands=FLAGSHIP_BRANDS,
@@ -56,7 +56,7 @@ def latest_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the version log into a new current-listings table (by market)."""
     start(spark)
     current = listings.latest_listings(table(spark, folder, "listing_versions"))
-    return write_and_read(current, new_table_path(spark, "current_listings"), partition_by=["market"])
+    return write_current(current, new_table_path(spark, "current_listings"))
 
 
 # Oracle for the flagship search, over views named like the tables.
