@@ -198,3 +198,12 @@ def test_publishing_as_a_stream_equals_the_batch(spark, sf001, tmp_path):
     batch = publish_batch(snaps)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_salted_alert_join_gives_the_same_alerts(spark, sf001):
+    msgs = _messages(spark, sf001)
+    saved = spark.read.parquet(os.path.join(sf001, "saved_searches.parquet"))
+    plain = saved_search_alerts(msgs, saved)
+    salted = saved_search_alerts(msgs, saved, salt_above=10)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0
