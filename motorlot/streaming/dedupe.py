@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -146,7 +147,10 @@ def flush_waiting(spark: SparkSession, checkpoint: str, horizon_micros: int = HO
     For a finite replay, the stream's output plus these rows is the whole
     result.  The state is read from the checkpoint as of its last commit.
     """
-    state = spark.read.format("statestore").load(checkpoint).select("key._bucket", "value.groupState.*")
+    try:
+        state = spark.read.format("statestore").load(checkpoint).select("key._bucket", "value.groupState.*")
+    except AnalysisException:  # no micro-batch was ever committed, so nothing waits
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = _flush(horizon_micros)

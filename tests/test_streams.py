@@ -207,3 +207,13 @@ def test_salted_alert_join_gives_the_same_alerts(spark, sf001):
     salted = saved_search_alerts(msgs, saved, salt_above=10)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0
+
+
+def test_dedupe_of_an_empty_topic(spark, sf001, tmp_path):
+    from motorlot.streaming.dedupe import flush_waiting
+
+    msgs = _messages(spark, sf001)
+    src = str(tmp_path / "topic")
+    msgs.limit(0).write.parquet(src)
+    out = run_to_sink(dedupe_stream(read_message_stream(spark, src)), str(tmp_path / "o"), str(tmp_path / "c"))
+    assert out.unionByName(flush_waiting(spark, str(tmp_path / "c"))).count() == 0
