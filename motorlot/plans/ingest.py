@@ -38,10 +38,10 @@ def _run_batch(spark: SparkSession, folder: str, markets: tuple[str, ...], work:
 
 
 def upsert_listing_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The version log after appending the feeds' versions (twice: the rerun adds nothing)."""
+    """The version log after appending the feeds' versions under their batch identity."""
     start(spark)
     work = new_table_path(spark, "upsert")
-    log = _run_batch(spark, folder, ("ua", "pl"), work, repeat=True)
+    log = _run_batch(spark, folder, ("ua", "pl"), work)
     return log.versions().drop("seq")
 
 
