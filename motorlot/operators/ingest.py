@@ -159,7 +159,7 @@ class VersionLog:
         fresh = versions.withColumn("fetched_at", F.col("ingested_at"))
         base = self.stored.agg(F.max("seq")).first()[0] or 0
         if prior is not None:
-            others = prior.where(F.col("batch_id") != batch_id)
+            others = prior.where(F.col("batch_id").cast("string") != F.lit(str(batch_id)))
             base = max(base, others.agg(F.max("seq")).first()[0] or 0)
             span = fresh.agg(F.unix_micros(F.min("fetched_at")).alias("lo"), F.unix_micros(F.max("fetched_at")).alias("hi")).first()
             if span["lo"] is not None:

@@ -2,7 +2,8 @@
 
 Each micro-batch is handled by ``foreachBatch`` as one idempotent unit:
 its rejects and new versions are written under the batch id (a retried
-batch overwrites its own folders).  The current listings are kept like a
+batch overwrites its own folders), and the versions get arrival keys
+(``seq``) after those already in the store, exactly as a batch append.  The current listings are kept like a
 log-structured table: every ``compact_every`` batches a new base snapshot
 ``base/v=<batch id>`` is written from the previous base plus the versions
 appended since; in between, readers resolve the latest base together with
@@ -80,7 +81,8 @@ class FeedIngestStream:
         parsed = ingest.parse_batch(batch).persist()  # one parse for rejects and versions
         try:
             feeds.rejects_of(parsed).write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
-            ingest.versions_of(parsed).write.mode("overwrite").parquet(f"{self.root}/versions/batch_id={batch_id}")
+            log = ingest.VersionLog(self.spark, self.stored, f"{self.root}/versions")
+            log.append(ingest.versions_of(parsed), str(batch_id))
         finally:
             parsed.unpersist()
         if batch_id % self.compact_every == 0:

@@ -183,6 +183,9 @@ def test_stream_ingest_equals_batch_ingest_in_any_order(spark, sf001, tmp_path):
     got = job.current()
     assert got.count() == expected.count()
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+    log = spark.read.parquet(str(tmp_path / "store" / "versions"))
+    top = stored.agg(F.max("seq")).first()[0]
+    assert log.select("seq").distinct().count() == log.count() == log.agg(F.max("seq")).first()[0] - top
 
 
 def test_publishing_as_a_stream_equals_the_batch(spark, sf001, tmp_path):
