@@ -57,3 +57,21 @@ def score_drift(scored_log: DataFrame) -> DataFrame:
         F.count(price).alias("n_priced"),
         F.avg(F.when(price.isNotNull(), F.col("prediction") - price)).alias("mean_error"),
     )
+
+
+def listing_activity(versions: DataFrame) -> DataFrame:
+    """Per advert: versions written, first and last ingest time, price range.
+
+    Stored copies (rows sharing a ``seq``) count once.  Prices are those in
+    USD that are neither NULL nor NaN.  All aggregates combine map-side, so
+    an advert re-sent millions of times is reduced in every input task.
+    """
+    price = no_nan(F.col("price_usd"))
+    return versions.groupBy("listing_id").agg(
+        F.max("market").alias("market"),
+        F.count_distinct("seq").alias("n_versions"),
+        F.min("ingested_at").alias("first_seen"),
+        F.max("ingested_at").alias("last_seen"),
+        F.min(price).alias("min_price_usd"),
+        F.max(price).alias("max_price_usd"),
+    )

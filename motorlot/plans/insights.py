@@ -35,6 +35,12 @@ def score_drift_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return insights.score_drift(table(spark, folder, "scored_log"))
 
 
+def listing_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions, first and last sighting and USD price range of every advert."""
+    start(spark)
+    return insights.listing_activity(table(spark, folder, "listing_versions"))
+
+
 _CUR = """
 WITH cur AS (
   SELECT * FROM listing_versions
@@ -73,3 +79,11 @@ SELECT model_name, CAST(published AS DATE) AS day, count(*) AS n_scored,
        avg(CASE WHEN price_usd IS NOT NULL AND NOT isnan(price_usd) THEN prediction - price_usd END) AS mean_error
 FROM scored_log GROUP BY ALL
 """
+
+LISTING_ACTIVITY_SQL = """
+SELECT listing_id, max(market) AS market, count(DISTINCT seq) AS n_versions,
+       min(ingested_at) AS first_seen, max(ingested_at) AS last_seen,
+       min(CASE WHEN NOT isnan(price_usd) THEN price_usd END) AS min_price_usd,
+       max(CASE WHEN NOT isnan(price_usd) THEN price_usd END) AS max_price_usd
+FROM listing_versions GROUP BY listing_id
+"""
