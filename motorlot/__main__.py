@@ -1,4 +1,4 @@
-"""Command line: ``python -m motorlot list`` or ``python -m motorlot run JOB TABLES OUT``.
+"""Command line: ``python -m motorlot list``, ``run JOB TABLES OUT`` or ``explain JOB TABLES``.
 
 ``TABLES`` is a folder of ``<table>.parquet`` files; the job's result is
 written to ``OUT`` as Parquet.  Spark settings come from the environment
@@ -23,6 +23,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables", help="folder holding <table>.parquet files")
     run.add_argument("out", help="where to write the result (Parquet)")
     run.add_argument("--master", default=None)
+    explain = sub.add_parser("explain", help="print a job's physical plan (jobs that write still run their writes)")
+    explain.add_argument("job")
+    explain.add_argument("tables", help="folder holding <table>.parquet files")
+    explain.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     catalog = jobs()
     if args.command == "list":
@@ -33,7 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = get_session(f"motorlot-{args.job}", master=args.master)
-    catalog[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    result = catalog[args.job](spark, args.tables)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
+    result.write.mode("overwrite").parquet(args.out)
     return 0
 
 
