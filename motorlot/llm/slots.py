@@ -1,8 +1,8 @@
 """Bit tables of fixed size that say which 64-bit hashes occur, or occur again, in a data set.
 
-A hash belongs to the slot named by its top bits.  Tasks pack the sorted slots
-of what they read into a few bytes per hash, one row for each range of slots, so
-that each range can be counted by itself.  A table answers yes for every hash it
+Tasks pack the sorted top bits of the hashes that they read into a few bytes
+each, one row for each range of hashes, so that each range can be counted by
+itself.  What is counted often enough marks a slot in a table of bits.  A table answers yes for every hash it
 should, and sometimes for others that share a slot; users treat it as a filter
 whose false answers only cost extra work.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 # 2^27 slots: each table takes 16 MB, at any size of the data.
 SLOT_BITS = 27
 PACKED = "fragment int, payload binary"
+# Top bits of a hash by which it is counted.
+KEY_BITS = 38
 # Hashes a task gathers before it hands on their packed slots.
 FLUSH = 2_000_000
 
@@ -28,12 +30,12 @@ def fragment_bits(partitions: int) -> int:
 
 
 def pack(hashes: list[np.ndarray], bits: int) -> tuple[pa.Array, pa.Array]:
-    """Fragment numbers, and the sorted slots in each as 32-bit differences from the start of the range."""
-    slots = np.sort((np.concatenate(hashes).view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
-    within = SLOT_BITS - bits
-    cuts = np.searchsorted(slots >> within, np.arange((1 << bits) + 1))
+    """Fragment numbers, and the sorted keys in each as 32-bit differences from the start of the range."""
+    keys = np.sort((np.concatenate(hashes).view(np.uint64) >> np.uint64(64 - KEY_BITS)).astype(np.int64))
+    within = KEY_BITS - bits
+    cuts = np.searchsorted(keys >> within, np.arange((1 << bits) + 1))
     full = np.flatnonzero(cuts[1:] > cuts[:-1])
-    payload = [np.diff(slots[cuts[f] : cuts[f + 1]], prepend=f << within).astype("<u4").tobytes() for f in full]
+    payload = [np.diff(keys[cuts[f] : cuts[f + 1]], prepend=f << within).astype("<u4").tobytes() for f in full]
     return pa.array(full, pa.int32()), pa.array(payload, pa.binary())
 
 
@@ -54,13 +56,15 @@ def pack_column(column: str, bits: int):
 
 
 def tables(packed: DataFrame, bits: int, *least: int) -> list[np.ndarray]:
-    """One table for each count in ``least``: its slots hold that many hashes or more."""
+    """One table for each count in ``least``: its marked slots hold a hash that occurs so often."""
 
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        counts = np.zeros(1 << (SLOT_BITS - bits), np.int64)
-        for payload in table.column("payload"):
-            np.add.at(counts, np.cumsum(np.frombuffer(payload.as_buffer(), "<u4"), dtype=np.int64), 1)
-        return pa.table({"fragment": pa.array([key[0].as_py()], pa.int32()), "bits": [[np.packbits(counts >= n).tobytes() for n in least]]})
+        within = [np.cumsum(np.frombuffer(payload.as_buffer(), "<u4"), dtype=np.int64) for payload in table.column("payload")]
+        keys, counts = np.unique(np.concatenate(within), return_counts=True)
+        marks = np.zeros((len(least), 1 << (SLOT_BITS - bits)), bool)
+        for k, n in enumerate(least):
+            marks[k, keys[counts >= n] >> (KEY_BITS - SLOT_BITS)] = True
+        return pa.table({"fragment": pa.array([key[0].as_py()], pa.int32()), "bits": [[np.packbits(m).tobytes() for m in marks]]})
 
     out = [np.zeros(1 << (SLOT_BITS - 3), np.uint8) for _ in least]
     size = len(out[0]) >> bits
