@@ -71,7 +71,7 @@ def _histogram(queries, scale: int, low: np.ndarray, reach: int, size: int, tie:
             values = scores if tie is None else np.broadcast_to(ids, scores.shape)
             inside = other if tie is None else other & (scores == tie[:, None])
             # Differences wrap around in 64 bits, which keeps them right as unsigned numbers.
-            above = values.astype(np.int64).view(np.uint64) - low.view(np.uint64)[:, None]
+            above = values.astype(np.int64).view(np.uint64) - low[:, None]
             inside = inside & (above < np.uint64(min(reach, 2**64 - 1)))
             bins = above // np.uint64(size)
             counts += np.bincount((bins.astype(np.int64) + np.arange(len(low))[:, None] * BINS)[inside], minlength=len(counts))
@@ -83,18 +83,20 @@ def _histogram(queries, scale: int, low: np.ndarray, reach: int, size: int, tie:
 
 def _locate(vectors: DataFrame, queries, scale: int, k: np.ndarray, descending: bool, low: int, high: int, tie: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """For each query the value of its k-th row in order, and how many rows it still needs at that value."""
-    lows, need, reach = np.full(len(k), low, np.int64), k.copy(), high - low + 1
+    lows, need, reach = np.full(len(k), low, np.int64).view(np.uint64), k.copy(), high - low + 1
     while reach > 1:
         size = -(-reach // BINS)
         counted = vectors.mapInArrow(_histogram(queries, scale, lows, reach, size, tie), "query long, bin long, n long").groupBy("query", "bin").agg(F.sum("n").alias("n"))
         upto = F.sum("n").over(Window.partitionBy("query").orderBy(F.col("bin").desc() if descending else F.col("bin")))
         needs = vectors.sparkSession.createDataFrame(list(enumerate(need.tolist())), "query long, need long")
-        at = counted.withColumn("upto", upto).join(F.broadcast(needs), "query").where("upto >= need and upto - n < need")
-        for query, place, before in at.select("query", "bin", F.expr("upto - n")).collect():  # one row for each query of the block
-            lows.view(np.uint64)[query] += np.uint64(place * size)
-            need[query] -= before
+        total = F.sum("n").over(Window.partitionBy("query"))
+        ranked = counted.withColumns({"upto": upto, "total": total}).join(F.broadcast(needs), "query")
+        at = ranked.withColumn("need", F.least("need", "total")).where("upto >= need and upto - n < need")
+        for query, place, left in at.select("query", "bin", F.expr("need - upto + n")).collect():  # one row for each query of the block
+            lows[query] = np.uint64((int(lows[query]) + place * size) % 2**64)
+            need[query] = left
         reach = size
-    return lows, need
+    return lows.view(np.int64), need
 
 
 def _selected(queries, scale: int, least: np.ndarray, last: np.ndarray):
@@ -151,7 +153,6 @@ def _block(spark: SparkSession, rows: list, vectors: DataFrame, k: int, scale: i
     bounds = vectors.mapInArrow(ranges, "low long, high long, first long, last long, n long").agg(F.min("low"), F.max("high"), F.min("first"), F.max("last"), F.sum("n")).first()
     if bounds[4] is None:
         return
-    want = np.full(len(ids), min(k, bounds[4]), np.int64)
-    least, need = _locate(vectors, held, scale, want, True, bounds[0], bounds[1], None)
+    least, need = _locate(vectors, held, scale, np.full(len(ids), k, np.int64), True, bounds[0], bounds[1], None)
     last, _ = _locate(vectors, held, scale, need, False, bounds[2], bounds[3], least)
     vectors.mapInArrow(_selected(held, scale, least, last), "query_id long, vec_id long, score long").write.mode("append").parquet(path)
