@@ -13,9 +13,10 @@ into micro-batches, as long as no message is later than ``lateness``
 dropped once the watermark is past ``last kept + horizon`` (any later
 message is kept anyway), plus the messages still waiting.
 
-Listings are grouped into hash buckets so the state step runs once per
-bucket and micro-batch.  Messages still waiting when a finite replay ends
-are decided by ``flush_waiting`` from the query's checkpointed state.
+The state is keyed by listing, so it stays right when a restart uses another
+number of partitions, and no group holds more than one listing's waiting
+messages.  Messages still waiting when a finite replay ends are decided by
+``flush_waiting`` from the query's checkpointed state.
 """
 
 from __future__ import annotations
@@ -36,10 +37,7 @@ from motorlot.operators import messages
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "msg_partition int, msg_offset long, listing_id string, ingested_at timestamp"
-STATE_SCHEMA = (
-    "ids array<string>, last_kept array<long>, "
-    "wait_ids array<string>, wait_ts array<long>, wait_partition array<int>, wait_offset array<long>"
-)
+STATE_SCHEMA = "last_kept long, wait_ts array<long>, wait_partition array<int>, wait_offset array<long>"
 HOUR_MICROS = 3_600_000_000
 
 
@@ -51,15 +49,14 @@ def keyed_messages(stream: DataFrame) -> DataFrame:
     return usable.select("msg_partition", "msg_offset", F.sha2(link, 256).alias("listing_id"), "ingested_at")
 
 
-def _decide(ready: list[tuple], last: dict, horizon_micros: int) -> list[tuple]:
-    """Keep-or-drop for messages ``(listing, ts, partition, offset)`` in order; updates ``last``."""
+def _decide(ready: list[tuple], last: int | None, horizon_micros: int) -> tuple[list[tuple], int | None]:
+    """The kept ones of a listing's messages ``(ts, partition, offset)``, and its last kept time after them."""
     kept = []
-    for lid, t, part, off in sorted(ready, key=lambda m: (m[0], m[1], m[2], m[3])):
-        prev = last.get(lid)
-        if prev is None or t >= prev + horizon_micros:
-            kept.append((part, off, lid, t))
-            last[lid] = t
-    return kept
+    for message in sorted(ready):
+        if last is None or message[0] >= last + horizon_micros:
+            kept.append(message)
+            last = message[0]
+    return kept, last
 
 
 def _frame(kept: list[tuple]) -> pd.DataFrame:
@@ -70,56 +67,32 @@ def _frame(kept: list[tuple]) -> pd.DataFrame:
 
 def _step(horizon_micros: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            ids, last_kept, w_ids, w_ts, w_part, w_off = state.get
-            last = dict(zip(ids, last_kept))
-            waiting = list(zip(w_ids, w_ts, w_part, w_off))
-        else:
-            last, waiting = {}, []
+        last, *columns = state.get if state.exists else (None, [], [], [])
+        waiting = list(zip(*columns))
         for f in batches:
-            if len(f):
-                ts = f["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-                waiting.extend(zip(f["listing_id"].tolist(), ts, f["msg_partition"].tolist(), f["msg_offset"].tolist()))
+            ts = f["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+            waiting.extend(zip(ts, f["msg_partition"].tolist(), f["msg_offset"].tolist()))
         watermark = state.getCurrentWatermarkMs() * 1000
-        ready = [m for m in waiting if m[1] <= watermark]
-        waiting = [m for m in waiting if m[1] > watermark]
-        kept = _decide(ready, last, horizon_micros)
-        last = {lid: t for lid, t in last.items() if t + horizon_micros > watermark}
-        if last or waiting:
-            state.update(
-                (
-                    list(last.keys()),
-                    list(last.values()),
-                    [m[0] for m in waiting],
-                    [m[1] for m in waiting],
-                    [m[2] for m in waiting],
-                    [m[3] for m in waiting],
-                )
-            )
-            due = [t + horizon_micros for t in last.values()] + [m[1] for m in waiting]
+        kept, last = _decide([m for m in waiting if m[0] <= watermark], last, horizon_micros)
+        waiting = [m for m in waiting if m[0] > watermark]
+        if last is not None and last + horizon_micros <= watermark:
+            last = None
+        if last is not None or waiting:
+            state.update((last, *([m[k] for m in waiting] for k in range(3))))
+            due = [m[0] for m in waiting] + ([] if last is None else [last + horizon_micros])
             state.setTimeoutTimestamp(max(int(min(due) // 1000), state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
         if kept:
-            yield _frame(kept)
+            yield _frame([(part, off, key[0], t) for t, part, off in kept])
 
     return step
 
 
-def dedupe_stream(
-    stream: DataFrame,
-    lateness: str = "1 hour",
-    horizon_micros: int = HOUR_MICROS,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Kept messages of a streaming message frame (decided as the watermark passes them).
-
-    ``buckets`` defaults to the session's shuffle partitions.
-    """
-    n = buckets or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def dedupe_stream(stream: DataFrame, lateness: str = "1 hour", horizon_micros: int = HOUR_MICROS) -> DataFrame:
+    """Kept messages of a streaming message frame (decided as the watermark passes them)."""
     keyed = keyed_messages(stream).withWatermark("ingested_at", lateness)
-    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("listing_id"), F.lit(n)))
-    return keyed.groupBy("_bucket").applyInPandasWithState(
+    return keyed.groupBy("listing_id").applyInPandasWithState(
         _step(horizon_micros),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
@@ -132,9 +105,9 @@ def _flush(horizon_micros: int):
     def flush(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
         kept = []
         for row in pdf.itertuples(index=False):
-            last = dict(zip(row.ids, row.last_kept))
-            waiting = list(zip(row.wait_ids, row.wait_ts, row.wait_partition, row.wait_offset))
-            kept.extend(_decide(waiting, last, horizon_micros))
+            last = None if pd.isna(row.last_kept) else int(row.last_kept)
+            waiting = list(zip(row.wait_ts, row.wait_partition, row.wait_offset))
+            kept.extend((part, off, row.listing_id, t) for t, part, off in _decide(waiting, last, horizon_micros)[0])
         if kept:
             yield _frame(kept)
 
@@ -148,7 +121,7 @@ def flush_waiting(spark: SparkSession, checkpoint: str, horizon_micros: int = HO
     result.  The state is read from the checkpoint as of its last commit.
     """
     try:
-        state = spark.read.format("statestore").load(checkpoint).select("key._bucket", "value.groupState.*")
+        state = spark.read.format("statestore").load(checkpoint).select("key.listing_id", "value.groupState.*")
     except AnalysisException:  # no micro-batch was ever committed, so nothing waits
         return spark.createDataFrame([], OUTPUT_SCHEMA)
 
