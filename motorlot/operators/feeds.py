@@ -29,7 +29,14 @@ FEED_XML_SCHEMA = (
 
 # Name of the document element: skip the XML declaration, processing
 # instructions, comments and a DOCTYPE, then take the local element name.
-ROOT_ELEMENT = r"(?s)^\x{FEFF}?\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
+ROOT_ELEMENT = r"(?s)^\x{FEFF}?\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
+
+# Text that isn't markup: comments and CDATA sections.
+NOT_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+# The end of a feed: its root closes, and only processing instructions follow.
+FEED_END = r"(?s)(?:</(?:[\w.\-]+:)?(?:rss|feed)\s*>|^[^<]*(?:<[?!][^>]*>\s*)*<[^<>]*/>)\s*(?:<\?.*?\?>\s*)*$"
+CLOSED_ROOT = r"</(?:[\w.\-]+:)?(?:rss|feed)\s*>"
+ATOM_ROOT = r"""<(?:[\w.\-]+:)?feed\b[^>]*\bxmlns(?::[\w.\-]+)?\s*=\s*["']http://www\.w3\.org/2005/Atom["']"""
 
 # First path segment of the feed URL names the market ('ua', 'pl').
 MARKET_SEGMENT = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*/([^/?#]+)"
@@ -106,10 +113,16 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     blank = body.isNull() | body.rlike(r"^\s*$")
     doc = F.when(~blank, F.from_xml(body, FEED_XML_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
     root = F.regexp_extract(body, ROOT_ELEMENT, 1)
-    parsed = snapshots.select("feed_url", "fetched_at", "body", blank.alias("blank"), doc.alias("doc"), root.alias("root"))
+    # from_xml stops at the end of the first root element and doesn't look at namespaces.
+    markup = F.regexp_replace(body, NOT_MARKUP, "")
+    whole = markup.rlike(FEED_END) & (F.regexp_count(markup, F.lit(CLOSED_ROOT)) <= 1)
+    root = F.when((root != "feed") | markup.rlike(ATOM_ROOT), root)
+    parsed = snapshots.select(
+        "feed_url", "fetched_at", "body", blank.alias("blank"), doc.alias("doc"), root.alias("root"), whole.alias("whole")
+    )
     rows = (
         F.when(F.col("blank"), _reject(F.lit("empty")))
-        .when(F.col("doc._corrupt").isNotNull(), _reject(F.lit("malformed")))
+        .when(F.col("doc._corrupt").isNotNull() | (F.col("root").isin("rss", "feed") & ~F.col("whole")), _reject(F.lit("malformed")))
         .when(F.col("root") == "rss", F.transform(F.coalesce(F.col("doc.channel.item"), F.array()), _rss_item))
         .when(F.col("root") == "feed", F.transform(F.coalesce(F.col("doc.entry"), F.array()), _atom_entry))
         .otherwise(_reject(F.lit("not_a_feed")))

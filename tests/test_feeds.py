@@ -80,3 +80,28 @@ def test_link_ids_match_plain_python(spark, sf001):
             entry[1] = min(entry[1], r.fetched_at)
     got = {r.link: (r.listing_id, r.n_items, r.first_fetched_at) for r in feeds.feed_link_ids(items).collect()}
     assert got == {k: (hashlib.sha256(k.encode()).hexdigest(), n, t) for k, (n, t) in counts.items()}
+
+
+def test_only_well_formed_feeds_count(spark):
+    # Made-up feed bodies for the test.
+    item = "<item><title>t</title><link>http://x/1</link><description><![CDATA[a </rss> b]]></description></item>"
+    rss = f'<rss version="2.0"><channel>{item}</channel></rss>'
+    atom = '<feed xmlns="http://www.w3.org/2005/Atom"><entry><title>t</title><link href="http://x/2"/></entry></feed>'
+    bodies = {
+        rss: None,
+        rss + "\n<!-- end --> <?note x?>\n": None,
+        f'<!DOCTYPE rss [<!ENTITY a "b"> <!ELEMENT c ANY>]>\n{rss}': None,
+        atom: None,
+        '<rss version="2.0"/>': None,
+        rss + "<junk>": "malformed",
+        rss + " loose text": "malformed",
+        rss + rss: "malformed",
+        atom + "<other/>": "malformed",
+        atom.replace("http://www.w3.org/2005/Atom", "urn:other"): "not_a_feed",
+        "<html><body>x</body></html>": "not_a_feed",
+    }
+    rows = [(f"http://x/ua/{k}", body) for k, body in enumerate(bodies)]
+    snapshots = spark.createDataFrame(rows, "feed_url string, body string").selectExpr("feed_url", "timestamp'2024-01-01' AS fetched_at", "body")
+    found = {r.feed_url: r.reason for r in feeds.feed_rejects(snapshots).collect()}
+    assert found == {f"http://x/ua/{k}": reason for k, reason in enumerate(bodies.values()) if reason}
+    assert feeds.feed_items(snapshots).count() == 4
