@@ -193,7 +193,9 @@ def test_publishing_as_a_stream_equals_the_batch(spark, sf001, tmp_path):
 
     snaps = spark.read.parquet(os.path.join(sf001, "feed_snapshots.parquet"))
     src = str(tmp_path / "landed")
-    for path, chunk in _land(snaps, src, 3, ["fetched_at", "feed_url"]):
+    landed = _land(snaps, src, 3, ["fetched_at", "feed_url"])
+    landed.append((os.path.join(src, "part-again.parquet"), landed[0][1]))  # copies that land in a later micro-batch
+    for path, chunk in landed:
         _write(spark, snaps.schema, path, chunk)
     q = publish_stream(spark, src, str(tmp_path / "wire"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
     q.awaitTermination()
@@ -220,3 +222,21 @@ def test_dedupe_of_an_empty_topic(spark, sf001, tmp_path):
     msgs.limit(0).write.parquet(src)
     out = run_to_sink(dedupe_stream(read_message_stream(spark, src)), str(tmp_path / "o"), str(tmp_path / "c"))
     assert out.unionByName(flush_waiting(spark, str(tmp_path / "c"))).count() == 0
+
+
+def test_dedupe_keeps_its_state_when_partitions_change(spark, sf001, tmp_path):
+    from motorlot.streaming.dedupe import flush_waiting
+
+    msgs = _messages(spark, sf001)
+    src, out, ckpt = (str(tmp_path / name) for name in ("topic", "o", "c"))
+    landed = _land(msgs, src, 2, ["msg_time", "msg_partition", "msg_offset"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, part in zip(("3", "5"), landed):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            _write(spark, msgs.schema, *part)
+            kept = run_to_sink(dedupe_stream(read_message_stream(spark, src)), out, ckpt)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = kept.unionByName(flush_waiting(spark, ckpt))
+    assert sorted((r.msg_partition, r.msg_offset) for r in kept.collect()) == _dedupe_by_hand(spark, sf001)
