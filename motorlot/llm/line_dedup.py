@@ -22,6 +22,7 @@ from motorlot.llm.words import hash_runs, mix, powers, run_bounds, slices
 
 BANDS, ROWS = 14, 5
 WIDTH = 8
+PARITY = ("p0", "p1", "p2", "p3")
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -106,6 +107,12 @@ def _scan(bits: int):
     return task
 
 
+def _parity(gram_set: np.ndarray) -> np.ndarray:
+    """256 bits in four longs: whether an odd number of the set's hashes start with each byte."""
+    odd = np.bincount((gram_set >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _banded(table):
     """Distinct lines of a slice with those of their band keys that occur again."""
 
@@ -113,9 +120,15 @@ def _banded(table):
         for _, _, _, ids, grams, begins in _parsed(batches):
             first = np.unique(ids, return_index=True)[1]
             keys = _bands(grams, begins)[first]
-            line, band = np.nonzero(slots.held(table.value, keys.ravel()).reshape(keys.shape))
-            n = np.diff(begins)[first]
-            yield pa.record_batch([pa.array(x) for x in (keys[line, band].view(np.int64), ids[first][line], np.zeros(len(line), np.int32), n[line])], ["key", "member", "place", "n"])
+            again = slots.held(table.value, keys.ravel()).reshape(keys.shape)
+            some = np.flatnonzero(again.any(1))
+            if not len(some):
+                continue
+            sets = [np.unique(grams[begins[k] : begins[k + 1]]) for k in first[some]]
+            parity, n = np.stack([_parity(s) for s in sets]), np.array([len(s) for s in sets])
+            line, band = np.nonzero(again[some])
+            columns = [keys[some][line, band].view(np.int64), ids[first[some]][line], np.zeros(len(line), np.int32), n[line], *parity[line].T]
+            yield pa.record_batch([pa.array(x) for x in columns], ["key", "member", "place", "n", *PARITY])
 
     return task
 
@@ -147,10 +160,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scan = stored(texts.mapInArrow(_scan(bits), f"doc_id long, number int, line_id long, {slots.PACKED}"), "lines")
     table = spark.sparkContext.broadcast(slots.tables(scan.where("payload is not null"), bits, 2)[0])
-    groups = texts.mapInArrow(_banded(table), "key long, member long, place int, n long").distinct()
+    groups = texts.mapInArrow(_banded(table), "key long, member long, place int, n long, " + ", ".join(f"{p} long" for p in PARITY)).dropDuplicates(["key", "member"])
 
     def possible(x: str, y: str) -> Column:
-        return F.lit(True)
+        """Each bit that differs stands for a run of characters that only one of the lines has."""
+        apart = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0))
+        return apart * (100 + percent) <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         members = pairs.select(F.explode(F.array("a", "b")).alias("member"))
