@@ -92,8 +92,8 @@ def side(link: Column, seed: int = SPLIT_SEED, cut: str = SPLIT_CUT) -> Column:
     return F.when(h < F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
 
 
-def with_side(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("side", side(F.col("link")))
+def with_side(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    return rows.withColumn("side", side(F.col("link"), seed))
 
 
 def training_means(train: DataFrame) -> dict[str, float | None]:

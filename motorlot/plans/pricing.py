@@ -67,14 +67,23 @@ def fit_price_regression(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def train_model(spark: SparkSession, folder: str, name: str = RETRAINED, root: str | None = None):
+def train_model(
+    spark: SparkSession,
+    folder: str,
+    name: str = RETRAINED,
+    root: str | None = None,
+    limit: int | None = None,
+    max_iter: int = 100,
+    seed: int = pricing.SPLIT_SEED,
+):
     """Train on the training side, evaluate on the test side, save under ``name``.
 
-    Returns ``(model, metrics_row, store_root)``.
+    ``limit`` keeps that many rows before the split, ``seed`` chooses the split
+    and ``max_iter`` bounds the fit.  Returns ``(model, metrics_row, store_root)``.
     """
-    rows = pricing.with_side(_training_rows(spark, folder)).persist()
+    rows = pricing.with_side(pricing.limit_training_rows(_training_rows(spark, folder), limit), seed).persist()
     try:
-        model, _ = pricing.fit(rows.where(F.col("side") == "train"), name, OWNER)
+        model, _ = pricing.fit(rows.where(F.col("side") == "train"), name, OWNER, max_iter)
         test = rows.where(F.col("side") == "test")
         m = pricing.metrics(test.withColumn("prediction", pricing.prediction(model))).first()
         counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("side") == "test", 1)).alias("t")).first()

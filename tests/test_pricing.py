@@ -96,3 +96,11 @@ def test_metric_expressions_agree_with_metrics(spark):
     row = df.agg(pricing.evaluate_r2(df).alias("r2"), pricing.evaluate_rmse(df).alias("rmse")).first()
     m = pricing.metrics(df).first()
     assert abs(row.r2 - m.r2) < 1e-12 and abs(row.rmse - m.rmse) < 1e-12
+
+
+def test_training_takes_a_limit_and_a_seed(spark, sf001):
+    from motorlot.plans.pricing import train_model
+
+    counts = [train_model(spark, sf001, limit=200, max_iter=10, seed=seed)[1] for seed in (1, 1, 2)]
+    assert all(c["n_rows"] == 200 and c["n_test"] > 0 for c in counts)
+    assert counts[0] == counts[1] != counts[2]
