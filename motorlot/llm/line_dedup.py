@@ -16,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from motorlot.llm import slots
-from motorlot.llm.links import linked_classes, similar_pairs
+from motorlot.llm.links import linked_classes
 from motorlot.llm.store import stored
 from motorlot.llm.words import hash_runs, mix, powers, run_bounds, slices
 
 BANDS, ROWS = 14, 5
 WIDTH = 8
 PARITY = ("p0", "p1", "p2", "p3")
+# Longs in the first level of a sketch.
+COARSE = 16
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -113,37 +115,71 @@ def _parity(gram_set: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _sketch(gram_set: np.ndarray) -> np.ndarray:
+    """The same by each hash's last bits, for 2^10 different endings, then 2^11, ... up to twice the set's size or more."""
+    endings = max(64 * COARSE, 2 << (len(gram_set) - 1).bit_length())
+    levels = [np.bincount((gram_set & np.uint64(endings - 1)).astype(np.int64), minlength=endings) & 1]
+    while len(levels[0]) > 64 * COARSE:
+        levels.insert(0, np.bitwise_xor(*np.split(levels[0], 2)))
+    return np.packbits(np.concatenate(levels).astype(np.uint8)).view(np.int64)
+
+
 def _banded(table):
-    """Distinct lines of a slice with those of their band keys that occur again."""
+    """Distinct lines of a slice with those of their band keys that occur again; the first row has all of these and the line's sketch."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for _, _, _, ids, grams, begins in _parsed(batches):
             first = np.unique(ids, return_index=True)[1]
+            first = first[[k not in seen for k in ids[first].tolist()]]
             keys = _bands(grams, begins)[first]
             again = slots.held(table.value, keys.ravel()).reshape(keys.shape)
             some = np.flatnonzero(again.any(1))
             if not len(some):
                 continue
+            seen.update(ids[first[some]].tolist())
             sets = [np.unique(grams[begins[k] : begins[k + 1]]) for k in first[some]]
             parity, n = np.stack([_parity(s) for s in sets]), np.array([len(s) for s in sets])
             line, band = np.nonzero(again[some])
             columns = [keys[some][line, band].view(np.int64), ids[first[some]][line], np.zeros(len(line), np.int32), n[line], *parity[line].T]
-            yield pa.record_batch([pa.array(x) for x in columns], ["key", "member", "place", "n", *PARITY])
+            sketches = [_sketch(s) for s in sets]
+            sizes = np.zeros(len(line), np.int32)
+            sizes[np.unique(line, return_index=True)[1]] = [len(s) for s in sketches]
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate(sketches)))
+            own = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, again[some].sum(1)[line], 0))]), pa.int32()), columns[0])
+            yield pa.record_batch([*(pa.array(x) for x in columns), own, lists], ["key", "member", "place", "n", *PARITY, "keys", "sketch"])
 
     return task
 
 
 def _wanted(table):
-    """The full sets of the wanted lines."""
+    """The texts of the wanted lines."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, ids, grams, begins in _parsed(batches):
-            first = np.unique(ids, return_index=True)[1]
-            first = first[slots.held(table.value, ids[first])]
-            sets = [np.unique(grams[begins[k] : begins[k + 1]]).view(np.int64) for k in first]
-            if sets:
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets)))
-                yield pa.record_batch([pa.array(ids[first]), pa.array(np.zeros(len(first), np.int32)), lists, pa.array([len(s) for s in sets], pa.int64())], ["member", "fragment", "grams", "n"])
+        for batch in slices(batches, "text", 1 << 20):
+            codes, starts, ends, _, _ = _lines(batch.column("text"))
+            ids, first = np.unique(hash_runs(codes, starts, ends).view(np.int64), return_index=True)
+            some = slots.held(table.value, ids)
+            lines = [codes[starts[k] : ends[k]].tobytes().decode("utf-32-le", "surrogatepass") for k in first[some]]
+            yield pa.record_batch([pa.array(ids[some]), pa.array(lines, pa.string())], ["member", "line"])
+
+    return task
+
+
+def _similar(percent: int):
+    """The pairs of lines whose full sets are similar."""
+
+    def sets(lines: pa.Array) -> list[np.ndarray]:
+        codes, starts, ends, _, _ = _lines(lines)
+        grams, begins = _grams(codes, starts, ends)
+        return [np.unique(grams[i:j]) for i, j in zip(begins[:-1], begins[1:], strict=True)]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "line_a", 1 << 20):
+            both = zip(sets(batch.column("line_a")), sets(batch.column("line_b")), strict=True)
+            sizes = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in both]
+            keep = pa.array([100 * overlap >= percent * (total - overlap) for overlap, total in sizes], pa.bool_())
+            yield batch.select(["a", "b"]).filter(keep)
 
     return task
 
@@ -160,20 +196,35 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scan = stored(texts.mapInArrow(_scan(bits), f"doc_id long, number int, line_id long, {slots.PACKED}"), "lines")
     table = spark.sparkContext.broadcast(slots.tables(scan.where("payload is not null"), bits, 2)[0])
-    groups = texts.mapInArrow(_banded(table), "key long, member long, place int, n long, " + ", ".join(f"{p} long" for p in PARITY)).dropDuplicates(["key", "member"])
+    groups = texts.mapInArrow(_banded(table), "key long, member long, place int, n long, " + "".join(f"{p} long, " for p in PARITY) + "keys array<long>, sketch array<long>").dropDuplicates(["key", "member"])
 
     def possible(x: str, y: str) -> Column:
         """Each bit that differs stands for a run of characters that only one of the lines has."""
-        apart = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0))
+        return near(sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0)), x, y)
+
+    def near(apart: Column, x: str, y: str) -> Column:
         return apart * (100 + percent) <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
+    def likely(x: str, y: str) -> Column:
+        """The same by sketches: first by their coarsest level, then by the finest one that both have."""
+        a, b = f"{x}.sketch", f"{y}.sketch"
+        coarse = F.expr(" + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(COARSE)))
+        # A level of n longs starts at position n - COARSE.
+        size = f"least(size({a}), size({b}))"
+        places = f"sequence(({size} - {COARSE}) div 2, {size} - 1)"
+        fine = F.expr(f"if({size} > {COARSE}, aggregate({places}, 0L, (total, k) -> total + bit_count({a}[cast(k as int)] ^ {b}[cast(k as int)])), 0L)")
+        # Two lines that share several keys meet in each of those groups; the first one counts.
+        return near(coarse, x, y) & F.expr(f"array_intersect({x}.keys, {y}.keys)[0] = {x}.key") & near(fine, x, y)
+
     def linked(pairs: DataFrame) -> DataFrame:
         members = pairs.select(F.explode(F.array("a", "b")).alias("member"))
         wanted = spark.sparkContext.broadcast(slots.tables(members.mapInArrow(slots.pack_column("member", bits), slots.PACKED), bits, 1)[0])
-        sets = texts.mapInArrow(_wanted(wanted), "member long, fragment int, grams array<long>, n long")
-        return similar_pairs(pairs, sets.dropDuplicates(["member"]), percent)
+        lines = texts.mapInArrow(_wanted(wanted), "member long, line string").dropDuplicates(["member"])
+        for end in ("a", "b"):
+            pairs = pairs.join(lines.select(F.col("member").alias(end), F.col("line").alias(f"line_{end}")), end)
+        return pairs.select("a", "b", "line_a", "line_b").mapInArrow(_similar(percent), "a long, b long")
 
-    classes = linked_classes(groups, possible, linked).select(F.col("node").alias("line_id"), "component")
+    classes = linked_classes(groups, possible, linked, likely).select(F.col("node").alias("line_id"), "component")
     lines = scan.where("payload is null and doc_id is not null").select("doc_id", "number", "line_id")
     placed = lines.join(classes, "line_id", "left").select("doc_id", "number", F.coalesce("component", "line_id").alias("class"))
     first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1")

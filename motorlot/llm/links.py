@@ -11,7 +11,10 @@ from motorlot.llm.store import stored
 
 
 def linked_classes(
-    groups: DataFrame, possible: Callable[[str, str], Column], linked: Callable[[DataFrame], DataFrame]
+    groups: DataFrame,
+    possible: Callable[[str, str], Column],
+    linked: Callable[[DataFrame], DataFrame],
+    likely: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
     """``node``, ``component`` of all members that link with another member of one of their groups.
 
@@ -25,6 +28,11 @@ def linked_classes(
     members outside the centre's class are tested against members of other
     classes, so no link between classes is missed and a group of n copies costs
     n tests, not n squared.
+
+    ``likely`` is a sharper condition for these later tests, on two more columns
+    of ``groups``: the arrays ``keys``, all groups of a member, and ``sketch``.
+    They are filled in one row of each member and empty in its others, so that
+    only groups with several classes carry them all.
     """
     groups = stored(groups, "groups")
     centre = groups.groupBy("key").agg(F.min(F.struct("place", "member", *_others(groups))).alias("c"), F.count("*").alias("n"))
@@ -35,16 +43,21 @@ def linked_classes(
     classes = stored(components(links), "classes")
 
     labels = classes.withColumnRenamed("node", "member")
-    named = groups.join(labels, "member", "left").withColumn("component", F.coalesce("component", "member"))
-    main = centre.join(labels, "member", "left").select("key", F.coalesce("component", "member").alias("main"))
-    outside = named.join(main, "key").where("component != main")
-    rest = outside.alias("x").join(named.alias("y"), "key").where(possible("x", "y") & F.expr("x.component != y.component"))
+    named = groups.drop("keys", "sketch").join(labels, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    split = named.groupBy("key").agg(
+        F.min(F.struct("place", "member", "component"))["component"].alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    open_groups = named.join(split.where("low != high").select("key", "main"), "key")
+    if likely:
+        open_groups = stored(open_groups.join(groups.where("size(sketch) > 0").select("member", "keys", "sketch"), "member"), "open")
+    both = possible("x", "y") & F.expr("x.component != y.component and (y.component = y.main or x.member < y.member)")
+    rest = open_groups.where("component != main").alias("x").join(open_groups.alias("y"), "key").where(both & likely("x", "y") if likely else both)
     more = stored(linked(stored(_pairs(rest).join(tested, ["a", "b"], "left_anti"), "pairs")), "links")
     return components(links.unionByName(more))
 
 
 def _others(groups: DataFrame) -> list[str]:
-    return [c for c in groups.columns if c not in ("key", "place", "member")]
+    return [c for c in groups.columns if c not in ("key", "place", "member", "keys", "sketch")]
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
