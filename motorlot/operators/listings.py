@@ -44,6 +44,20 @@ def current_listings(versions: DataFrame, columns: Sequence[str] | None = None,
     return latest_by(versions, "listing_id", "seq", cols)
 
 
+def current_matching(versions: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """The current rows that meet ``condition``, with ``listing_id`` and the given columns.
+
+    The same rows as filtering :func:`current_listings`, for conditions that few
+    versions meet: the condition reaches the scan, and all that is aggregated
+    and shuffled for the other listings is their largest ``seq``.  A version
+    that meets the condition counts only if no later one of its listing exists.
+    """
+    newest = versions.groupBy("listing_id").agg(F.max("seq").alias("_newest")).withColumnRenamed("listing_id", "_listing")
+    hits = versions.where(condition).select("listing_id", "seq", *columns)
+    current = hits.join(newest, (F.col("listing_id") == F.col("_listing")) & (F.col("seq") >= F.col("_newest")))
+    return latest_by(current, "listing_id", "seq", columns)  # stored copies share their seq
+
+
 def latest_listings(versions: DataFrame) -> DataFrame:
     """Compact the version log: every column of each advert's latest version."""
     return current_listings(versions, VERSION_COLUMNS, keep_seq=True).select("listing_id", "seq", *VERSION_COLUMNS)

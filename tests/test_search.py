@@ -107,7 +107,8 @@ def test_flagship_plan_is_a_bounded_top_k_without_python(spark, sf001):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan
-    assert "partial_max_by" in plan
+    # Of all listings only the largest arrival key is aggregated; whole rows only of those that match.
+    assert "partial_max(seq" in plan and "partial_max_by" in plan
 
 
 def test_search_over_compacted_table_pushes_ranges_into_the_scan(spark, sf001, tmp_path):
@@ -134,3 +135,11 @@ def test_bulk_searches_join_on_keys(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, job.__name__
         assert "HashJoin" in plan or "SortMergeJoin" in plan, job.__name__
+
+
+def test_a_large_limit_is_taken_before_the_merge(spark):
+    rows = spark.range(9000).selectExpr("id", "timestamp_seconds(id div 2) published", "cast(id as string) link")
+    top = search.top_newest(rows, 5000)
+    assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+    expected = sorted(range(9000), key=lambda i: (-(i // 2), str(i)))[:5000]
+    assert [r["id"] for r in top.orderBy("rank").collect()] == expected
