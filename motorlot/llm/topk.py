@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from motorlot.llm.store import stored
 from motorlot.session import work_dir
 
 BINS = 256
@@ -118,9 +119,12 @@ def top_k(spark: SparkSession, queries: DataFrame, vectors: DataFrame, k: int =
     and the score is the inner product; components that one side lacks count as 0.
     Ties go to the smaller id, a row with the query's own id is no result, and
     rows that are NULL or hold a NULL, NaN or infinite component take no part.
+    Rows that repeat both id and vector count once; different vectors of one id
+    are results of their own.
     Queries with fewer than k other vectors get them all.
     """
     vectors = vectors.select(F.col("id").cast("long").alias("id"), "vector").where("id is not null and vector is not null")
+    vectors = stored(vectors.distinct(), "vectors")
     queries = queries.select(F.col("id").cast("long").alias("id"), "vector").where("id is not null and vector is not null").dropDuplicates(["id"])
     path, schema = work_dir(spark, "top-k"), "query_id long, vec_id long, score long"
     spark.createDataFrame([], schema).write.parquet(path)
@@ -133,7 +137,7 @@ def top_k(spark: SparkSession, queries: DataFrame, vectors: DataFrame, k: int =
             held = []
     if held:
         _block(spark, held, vectors, k, scale, path)
-    found = spark.read.schema(schema).parquet(path).distinct()
+    found = spark.read.schema(schema).parquet(path)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -112,6 +112,13 @@ def test_top_k_breaks_ties_by_id_and_skips_bad_vectors(spark):
     assert topk.top_k(spark, table.limit(0), table).count() == 0 and topk.top_k(spark, table.where("id < 2"), table.where("id < 2")).count() == 6
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 5, *[(k, [float(9 - k), 0.0]) for k in range(2, 8)], (2, [7.0, 1.0])]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = topk.top_k(spark, table.where("id = 0"), table, 5, 1).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 1, 9), (2, 2, 7), (3, 2, 7), (4, 3, 6), (5, 4, 5)]
+
+
 def test_models_on_held_out_documents(spark):
     """Made-up junk and insults; every measure is taken on documents that no model saw."""
     texts, labels = [], []
