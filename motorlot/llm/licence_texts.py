@@ -1,4 +1,12 @@
-"""Short standard licences, word for word, with the titles they are often given."""
+"""Standard licences, word for word; the short ones with the titles they are often given."""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+# Where the advice on using a licence begins, which many copies leave out.
+_ADVICE = re.compile(r"^[ \t]*((appendix|addendum): )?how to (apply|use) th", re.IGNORECASE | re.MULTILINE)
 
 _PERMISSION_END = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
@@ -49,3 +57,9 @@ TITLES = {
     "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License"),
     "Zlib": ("zlib License", "The zlib License"),
 }
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """Names and texts of the licences in the folder ``licences``, with and without advice on their use."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("licences").iterdir()]
+    return sorted({(name, part) for name, text in texts for part in (text, _ADVICE.split(text, 1)[0])})

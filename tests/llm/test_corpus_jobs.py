@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from motorlot.llm import licence_scan, mixing, packing, quality_rules, token_files, topk
-from motorlot.llm.licence_texts import LICENCES
+from motorlot.llm.licence_texts import LICENCES, long_licences
 from motorlot.llm.quality_ranking import rank_quality
 from motorlot.llm.tokens import Encoder
 from motorlot.llm.toxicity import score_toxicity
@@ -97,6 +97,18 @@ def test_licences_in_any_spelling(spark):
     assert found == {0: "MIT", 1: "ISC", 2: None, 3: None, 4: None, 5: None, 6: "MIT"}
 
 
+def test_long_licences_in_any_spelling(spark):
+    long = long_licences()
+    broken = [text.replace(",", " ;\n") for _, text in long]
+    named = dict(sorted(long, key=lambda x: len(x[1])))
+    filled = named["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Somebody").replace("http:", "https:")
+    moved = named["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")
+    assert filled != named["Apache-2.0"] and moved != named["GPL-2.0"]
+    docs = documents(spark, [*broken, filled, moved, named["GPL-3.0"][:-200]])
+    found = [r.licence for r in licence_scan.scan_licences(docs, licence_scan.known_licences(spark)).orderBy("doc_id").collect()]
+    assert found == [*(name for name, _ in long), "Apache-2.0", "GPL-2.0", None]
+
+
 def test_top_k_breaks_ties_by_id_and_skips_bad_vectors(spark):
     rng = np.random.default_rng(5)
     rows = [(k, [float(x) for x in rng.integers(-2, 3, 3)]) for k in range(300)]
