@@ -1,6 +1,6 @@
 """Fuzzy line dedup over a whole corpus with MinHash, exact checks and union-find.
 
-A line's set holds its distinct runs of eight characters.  Lines are grouped by
+A line's set holds its distinct runs of five characters.  Lines are grouped by
 bands of a MinHash signature that two lines with a similarity of 0.8 miss with a
 chance of about one in 250; pairs are then checked on the full sets, and lines
 are united in classes of which only the first line in the corpus stays.
@@ -21,7 +21,8 @@ from motorlot.llm.store import stored
 from motorlot.llm.words import hash_runs, mix, powers, run_bounds, slices
 
 BANDS, ROWS = 14, 5
-WIDTH = 8
+# One changed letter alters as many runs; at five, lines of 49 characters or more still link.
+WIDTH = 5
 PARITY = ("p0", "p1", "p2", "p3")
 # Longs in the first level of a sketch.
 COARSE = 16
@@ -48,9 +49,10 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 def _grams(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each line's runs of WIDTH characters (the whole line if shorter), and where each line's begin."""
-    runs = codes.astype(np.uint64)
-    for half in (1, 2, 4):
-        runs = runs[: max(len(runs) - half, 0)] + runs[half:] * powers(_STEP, half + 1)[half]
+    values = codes.astype(np.uint64)
+    runs = np.zeros(max(len(values) - WIDTH + 1, 0), np.uint64)
+    for k, factor in enumerate(powers(_STEP, WIDTH)):
+        runs += values[k : k + len(runs)] * factor
     counts = np.maximum(ends - starts - WIDTH + 1, 1)
     begins = np.concatenate([[0], np.cumsum(counts)])
     at = np.arange(begins[-1]) - np.repeat(begins[:-1] - starts, counts)

@@ -55,7 +55,7 @@ def test_empty_table_and_repeated_rows(spark):
 def test_lines_match_all_pairs(spark):
     docs = documents(spark, odd_texts())
     lines = {(r.doc_id, k): line for r in docs.collect() for k, line in enumerate((r.text or "").split("\n")) if WORD.search(line)}
-    roots = _classes({at: {line[k : k + 8] for k in range(max(len(line) - 7, 1))} for at, line in lines.items() if at[0] != 14})
+    roots = _classes({at: {line[k : k + 5] for k in range(max(len(line) - 4, 1))} for at, line in lines.items() if at[0] != 14})
     want = {at for at, root in roots.items() if at != root}
     got = {(r.doc_id, k) for r in repeated_lines(docs.where("doc_id != 14")).collect() for k in r.repeated}
     assert got == want
@@ -63,6 +63,12 @@ def test_lines_match_all_pairs(spark):
     assert kept[16] == "same line\n" and kept[0] is None and kept[2] == " \n\t " and 6 not in kept
 
 
+def test_short_lines_that_differ_in_one_letter_are_repeats(spark):
+    line = "The dealer keeps winter tyres in a shed behind the yard."
+    docs = documents(spark, [line, line.replace("tyres", "tires"), "Another line about something else entirely, and no copy."])
+    assert [(r.doc_id, r.repeated) for r in repeated_lines(docs).collect()] == [(1, [0])]
+
+
 @pytest.mark.parametrize("per_task", [1_000_000, 40])
 def test_components_of_chains_and_stars(spark, per_task):
     rng = np.random.default_rng(3)
