@@ -45,11 +45,11 @@ def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int,
     return pieces
 
 
-def _pack(tokenizer, end_id: int, capacity: int):
+def _pack(tokenizer, end_id: int, capacity: int, special_as_text: bool):
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = Encoder(tokenizer.value), TaskContext.get().partitionId() << 40
+        encoder, sequence = Encoder(tokenizer.value, special_as_text), TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
             ids, bounds = encoder(batch.column("text"), end_id)
             doc, start, length, into, offset = np.array(assign(np.diff(bounds), capacity), np.int64).T
@@ -62,7 +62,7 @@ def _pack(tokenizer, end_id: int, capacity: int):
     return task
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, special_as_text: bool = False) -> DataFrame:
     """One row for each piece of a document in a sequence.
 
     ``doc_id``, ``start`` (the document's tokens before the piece), ``length``,
@@ -71,7 +71,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     texts are the end id alone; rows that repeat are packed as often as they
     stand there; an empty table gives no rows.  Texts are packed a few megabytes
     at a time where they are read, so nothing is shuffled.
+    ``special_as_text`` spells out special tokens that stand in a text.
     """
     held = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(tokenizer))
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack(held, end_id, capacity), schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack(held, end_id, capacity, special_as_text), schema)

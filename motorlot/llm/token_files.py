@@ -42,9 +42,9 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return bits.reshape(-1, width).astype(np.uint32) @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
 
 
-def _write(tokenizer, end_id: int):
+def _write(tokenizer, end_id: int, special_as_text: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = Encoder(tokenizer.value, special_as_text)
         width = max(encoder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
         shard, first = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text", 3 * BLOCK_IDS):
@@ -59,17 +59,18 @@ def _write(tokenizer, end_id: int):
 _TYPES = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> None:
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, special_as_text: bool = False) -> None:
     """Encode every text whole, add ``end_id``, and write the ids to ``path`` in ascending doc_id order.
 
     NULL and empty texts have the end id only.  Rows without doc_id come first.
     The order among rows that share a doc_id is that of their texts.
+    ``special_as_text`` spells out special tokens that stand in a text.
     """
     spark = docs.sparkSession
     held = spark.sparkContext.broadcast(tokenizer_bytes(tokenizer))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_write(held, end_id), BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    ordered.mapInArrow(_write(held, end_id, special_as_text), BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
     written = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     sizes = written.groupBy("shard").agg(F.sum(F.element_at("ends", -1)).alias("n_ids"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each writing task

@@ -30,12 +30,16 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts and remembers the ids of up to ``remember`` distinct pieces."""
+    """Encodes texts and remembers the ids of up to ``remember`` distinct pieces.
 
-    def __init__(self, path: str | bytes, remember: int = 400_000):
+    A special token that stands in a text gets its own id, or with
+    ``special_as_text`` the ids of its letters.
+    """
+
+    def __init__(self, path: str | bytes, special_as_text: bool = False, remember: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(path) if isinstance(path, bytes) else Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.remember = remember
         self.known: dict[int, bytes] = {}
 

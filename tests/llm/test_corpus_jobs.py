@@ -22,16 +22,18 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _ids(tokenizer, texts, end):
+def _ids(tokenizer, texts, end, special_as_text=False):
     whole = Tokenizer.from_file(tokenizer)
-    whole.encode_special_tokens = True
+    whole.encode_special_tokens = special_as_text
     return [[*whole.encode(t or "", add_special_tokens=False).ids, end] for t in texts]
 
 
-def test_encoding_pieces_equals_encoding_whole_texts(tokenizer):
-    texts = [*odd_texts(), "tab\t  two\xa0 \n\n x", "  　 wide", "é à ", "it's  'll <|endoftext|>", "a\x1c b\x85 c", " lead", "trail  "]
-    ids, bounds = Encoder(tokenizer)(pa.array(texts, pa.string()), 7)
-    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == _ids(tokenizer, texts, 7)
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_encoding_pieces_equals_encoding_whole_texts(tokenizer, special_as_text):
+    texts = [*odd_texts(), "tab\t  two\xa0 \n\n x", "  　 wide", "é à ", "it's  'll <|endoftext|>", "a  <|endoftext|>  b<|endoftext|>\n c", "a\x1c b\x85 c", " lead", "trail  "]
+    ids, bounds = Encoder(tokenizer, special_as_text)(pa.array(texts, pa.string()), 7)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == _ids(tokenizer, texts, 7, special_as_text)
+    assert (50256 in ids) != special_as_text
 
 
 @pytest.mark.parametrize("width", [1, 7, 8, 16, 17, 32])
