@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from motorlot.llm import jaccard, line_dedup, mixing, packing, quality_ranking, quality_rules, token_files, topk, toxicity
+from motorlot.llm import jaccard, line_dedup, mixing, packing, quality_ranking, quality_rules, simhash, token_files, topk, toxicity, whitening
 from motorlot.session import work_dir
 
 
@@ -66,3 +66,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return quality_rules.judged(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on the 16 main axes of the distinct ones, each axis scaled to variance 1."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = whitening.whiten(whitening.quantized(vectors, scale=64, shift=1_000_000), components=16)
+    return found.withColumn("deviation", F.col("deviation").cast("long")).withColumnRenamed("id", "vec_id")
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates each document belongs to, by SimHash fingerprints of four-word runs up to four bits apart."""
+    return simhash.fingerprint_classes(_table(spark, folder, "documents"), width=4, distance=4)
