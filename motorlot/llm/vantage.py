@@ -45,31 +45,34 @@ def segments(distance: int) -> list[tuple[np.uint64, int]]:
     return [(np.uint64((1 << b) - (1 << a)), reach) for a, b, reach in zip(borders[:-1], borders[1:], reaches, strict=True)]
 
 
-def split(nodes: np.ndarray, fitted: tuple[np.ndarray, np.ndarray], mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Vantage points and radii of nodes; below the fitted levels any point serves, with half the segment as its radius."""
-    points, radii = mix(nodes.astype(np.uint64)), np.full(len(nodes), (int(mask).bit_count() - 1) // 2)
+def split(nodes: np.ndarray, fitted: tuple[np.ndarray, np.ndarray], mask: np.uint64, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vantage points and radii of nodes; below the fitted levels any point serves, with about half the segment as its radius."""
+    points, radii = mix(nodes.astype(np.uint64)), np.full(len(nodes), (int(mask).bit_count() - reach) // 2 - 1)
     known = np.flatnonzero(nodes < len(fitted[0]))
     known = known[fitted[1][nodes[known]] >= 0]
     points[known], radii[known] = fitted[0][nodes[known]], fitted[1][nodes[known]]
     return points, radii
 
 
-def fit(sample: np.ndarray, mask: np.uint64, levels: int) -> tuple[np.ndarray, np.ndarray]:
+def fit(sample: np.ndarray, mask: np.uint64, reach: int, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """Vantage points and radii of a tree's upper nodes; the node k has the branches 2k + 1 and 2k + 2.
 
-    The vantage point is a member of the node, the radius the median distance of its members.
+    The vantage point is a member of the node, another one on each level.  The
+    radius is such that both branches get equally many rows, visitors included.
     """
     levels = min(levels, int(log2(max(len(sample), 1))))
     points, radii = np.zeros(2**levels - 1, np.uint64), np.full(2**levels - 1, -1)
     nodes = np.zeros(len(sample), np.int64)
-    for _ in range(levels):
+    for level in range(levels):
+        order = np.argsort(mix(sample + np.uint64(level)))
+        sample, nodes = sample[order], nodes[order]
         found, first, place, count = np.unique(nodes, return_index=True, return_inverse=True, return_counts=True)
         apart = np.bitwise_count((sample ^ sample[first][place]) & mask)
         by_distance = np.lexsort((apart, nodes))
         middle = by_distance[np.cumsum(count) - count + (count - 1) // 2]
         large = count >= LEAST
-        points[found[large]], radii[found[large]] = sample[first[large]], apart[middle[large]]
-        at, radius = split(nodes, (points, radii), mask)
+        points[found[large]], radii[found[large]] = sample[first[large]], np.maximum(apart[middle[large]].astype(int) - (reach + 1) // 2, 0)
+        at, radius = split(nodes, (points, radii), mask, reach)
         nodes = 2 * nodes + 1 + (np.bitwise_count((sample ^ at) & mask) > radius)
     return points, radii
 
@@ -78,7 +81,7 @@ def shards(prints: np.ndarray, fitted: tuple[np.ndarray, np.ndarray], mask: np.u
     """The shard of each fingerprint, and one more row for each inner branch that it visits."""
     nodes = np.zeros(len(prints), np.int64)
     for _ in range(levels):
-        points, radii = split(nodes, fitted, mask)
+        points, radii = split(nodes, fitted, mask, reach)
         apart = np.bitwise_count((prints ^ points) & mask)
         visits = (apart > radii) & (apart <= radii + reach)
         nodes = np.concatenate([2 * nodes + 1 + (apart > radii), 2 * nodes[visits] + 1])
@@ -99,7 +102,7 @@ def close(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     return prints[a].view(np.int64), prints[b].view(np.int64)
 
 
-def near_links(prints: DataFrame, distance: int, shard_size: int = 1024, block: int = 8192) -> DataFrame:
+def near_links(prints: DataFrame, distance: int, shard_size: int = 1024, block: int = 1 << 14) -> DataFrame:
     """``a``, ``b``: links of distinct longs in the column ``fingerprint`` that differ in ``distance`` bits or fewer.
 
     Not every close pair is listed, but chains of links join exactly those that
@@ -111,8 +114,7 @@ def near_links(prints: DataFrame, distance: int, shard_size: int = 1024, block:
     levels = ceil(1.3 * log2(max(count / shard_size, 1)))  # a visitor for every sixth row makes branches larger than half
     picked = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(count // SAMPLE, 1))) == 0).toPandas()["fingerprint"]
     sample = np.sort(picked.to_numpy(np.int64).view(np.uint64))
-    sample = sample[np.argsort(mix(sample))]
-    trees = spark.sparkContext.broadcast([(fit(sample, mask, levels), mask, reach, levels) for mask, reach in segments(distance)])
+    trees = spark.sparkContext.broadcast([(fit(sample, mask, reach, levels), mask, reach, levels) for mask, reach in segments(distance)])
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
