@@ -153,7 +153,9 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     part = F.shiftright("place", PART_BITS).alias("part")
     marked = rows.join(repeated, ["conv_id", "role", "said"], "left").select("conv_id", part, F.struct("place", F.concat(initial, fault).alias("mark")).alias("at"))
     parts = marked.groupBy("conv_id", "part").agg(F.array_join(F.array_sort(F.collect_list("at"))["mark"], "").alias("marks"))
-    whole = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("part", "marks"))).alias("parts"))
+    # Marks are a few bytes but take long to search, so their number of tasks mustn't follow from their size.
+    spread = parts.repartition(int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), "conv_id")
+    whole = spread.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("part", "marks"))).alias("parts"))
     found = whole.select("conv_id", F.col("parts.part").alias("parts"), F.udf(repair, FOUND, useArrow=True)("parts.marks").alias("found"))
     found = stored(found.select("conv_id", "parts", "found.*"), "repairs")
 
