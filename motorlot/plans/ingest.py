@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlot.operators import feeds, ingest, messages
 from motorlot.operators.listings import VERSION_COLUMNS
+from motorlot.operators.store import COUNTS, ListingStore
 from motorlot.plans.common import new_table_path, start, table, write_and_read, write_current
 from motorlot.sources.tables import table_path
 from motorlot.streaming.ingest import FeedIngestStream
@@ -79,3 +80,18 @@ def ingest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.current().select(*CURRENT_COLUMNS)
 
 
+# The first moment of each run's snapshots; the last run takes up the one before again.
+SCHEDULE = [None, "2024-02-01", "2024-03-01"]
+
+
+def run_ingest_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly ingest runs on one lasting store, the last of them repeated, with what each run added and replaced."""
+    start(spark)
+    store = ListingStore(spark, new_table_path(spark, "store"))
+    snapshots = table(spark, folder, "feed_snapshots")
+    months = list(zip(SCHEDULE, [*SCHEDULE[1:], None], strict=True))
+    for first, end in [*months, months[-1]]:
+        after = F.lit(True) if first is None else F.col("fetched_at") >= F.lit(first).cast("timestamp")
+        before = F.lit(True) if end is None else F.col("fetched_at") < F.lit(end).cast("timestamp")
+        store.ingest(snapshots.where(after & before))
+    return store.history().select(F.col("version").cast("int").alias("run"), "market", *COUNTS)
