@@ -7,6 +7,7 @@ inference.
 
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -144,6 +145,8 @@ PRICE_MODELS = _s(
 
 MODEL_SWAPS = _s(("swap_id", LongType()), ("requested_at", TimestampType()), ("model_name", StringType()))
 
+EXCHANGE_RATES = _s(("day", DateType()), ("currency", StringType()), ("usd_rate", DoubleType()))
+
 TABLES = {
     "feed_snapshots": FEED_SNAPSHOTS,
     "listing_versions": LISTING_VERSIONS,
@@ -154,4 +157,5 @@ TABLES = {
     "search_requests": SEARCH_REQUESTS,
     "price_models": PRICE_MODELS,
     "model_swaps": MODEL_SWAPS,
+    "exchange_rates": EXCHANGE_RATES,
 }
