@@ -44,6 +44,27 @@ def current_listings(versions: DataFrame, columns: Sequence[str] | None = None,
     return latest_by(versions, "listing_id", "seq", cols)
 
 
+def past_and_new(versions: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The priced Ukrainian listings of several past moments, from one aggregation over the version log.
+
+    ``months`` are first days, in order; a month lasts until the next one, the first
+    also has all earlier versions and the last all later ones.  For each ``month``
+    there are the listings as they stood at its end (``is_new`` false) and, in
+    their first version, those that it brought (``is_new`` true).
+    """
+    fields = F.struct("market", "price_usd", "engine_cubic_cm", "race_km", "year")
+    ends = [F.lit(m).cast("timestamp") for m in months[1:]]
+    stood = [F.max_by(F.when(F.col("ingested_at") < end, fields), F.when(F.col("ingested_at") < end, F.col("seq"))) for end in ends]
+    stood.append(F.max_by(fields, "seq"))
+    past = versions.groupBy("listing_id").agg(F.array(*stood).alias("stood"), F.min_by(fields, "seq").alias("came"), F.min("ingested_at").alias("since"))
+    first = F.size(F.filter(F.array(*ends), lambda end: end <= F.col("since")))
+    days = F.array(*[F.lit(m).cast("date") for m in months])
+    as_it_stood = F.transform("stood", lambda row, k: F.struct(F.get(days, k).alias("month"), F.lit(False).alias("is_new"), row.alias("row")))
+    as_it_came = F.array(F.struct(F.get(days, first).alias("month"), F.lit(True).alias("is_new"), F.col("came").alias("row")))
+    rows = past.select("listing_id", F.inline(F.concat(as_it_stood, as_it_came))).select("listing_id", "month", "is_new", "row.*")
+    return rows.where("market = 'ua' and price_usd is not null and not isnan(price_usd)")
+
+
 def current_matching(versions: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
     """The current rows that meet ``condition``, with ``listing_id`` and the given columns.
 

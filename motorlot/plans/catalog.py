@@ -23,6 +23,6 @@ def jobs() -> dict[str, Job]:
                 continue
             params = getattr(fn, "__code__", None)
             returns = getattr(fn, "__annotations__", {}).get("return")
-            if params is not None and params.co_varnames[:2] == ("spark", "folder") and params.co_argcount == 2 and returns == "DataFrame":
+            if params is not None and params.co_varnames[:2] == ("spark", "folder") and params.co_argcount - len(fn.__defaults__ or ()) == 2 and returns == "DataFrame":
                 found[name] = fn
     return found

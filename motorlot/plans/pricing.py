@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlot.operators import model_store, pricing
-from motorlot.operators.listings import current_listings
+from motorlot.operators.currency import with_dollar_price
+from motorlot.operators.least_squares import MODEL_FIELDS, PRODUCTS, fitted_and_judged, learning_curve, sums_of_products
+from motorlot.operators.listings import current_listings, past_and_new
 from motorlot.plans.common import new_table_path, start, table, write_and_read
 
 RETRAINED = "retrained"
@@ -155,6 +159,52 @@ def compare_price_models(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).select("model_name", "n_test", "r2", "rmse", "rank")
 
 
+def price_model_learning_curve(
+    spark: SparkSession, folder: str, limits: Sequence[int] | None = None, iterations: int = 100
+) -> DataFrame:
+    """How well models trained on 100, 1,000 and more rows do on the same holdout."""
+    start(spark)
+    train, test = pricing.split_train_test(_training_rows(spark, folder))
+    curve = learning_curve(train, test, limits, iterations)
+    return curve.select("row_limit", "n_train", "n_test", "r2", "rmse")
+
+
+def price_model_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    """A price model of its own for each market, in dollars; saves the models by name and writes their metrics."""
+    start(spark)
+    columns = ["market", "link", "price_usd", "price_zl", "ingested_at", *pricing.FEATURES]
+    current = current_listings(table(spark, folder, "listing_versions"), columns)
+    priced = with_dollar_price(current, table(spark, folder, "exchange_rates")).where("price is not null and not isnan(price)")
+    sums = sums_of_products(pricing.with_side(priced), ["market", "side"], "price")
+    sums = write_and_read(sums, new_table_path(spark, "market_sums"))  # at most sixteen rows for each market
+    models = fitted_and_judged(sums.where("side = 'train'"), sums.where("side = 'test'"), ["market"])
+    models = write_and_read(models, new_table_path(spark, "market_metrics"))
+    named = models.where("n_train > 0").withColumns({"model_name": F.concat(F.lit("market-"), "market"), "owner": F.lit(OWNER), "trained_at": F.current_timestamp()})
+    model_store.save_models(named, new_table_path(spark, "model_store"))
+    return models.select("market", (F.col("n_train") + F.col("n_test")).alias("n_rows"), "n_train", "n_test", *MODEL_FIELDS, "r2", "rmse")
+
+
+# The months of the backtest; the first also has all earlier versions, the last all later ones.
+MONTHS = ["2024-01-01", "2024-02-01", "2024-03-01"]
+
+
+def backtest_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Models of the store as it stood at the end of a month, judged on the adverts that each later month brought."""
+    start(spark)
+    sums = sums_of_products(past_and_new(table(spark, folder, "listing_versions"), MONTHS), ["month", "is_new"])
+    sums = write_and_read(sums, new_table_path(spark, "month_sums"))  # at most sixteen rows for each month
+    month = F.col("month")
+    trained, tested = month.alias("trained_month"), month.alias("tested_month")
+    days = F.array(*[F.lit(m).cast("date") for m in MONTHS])
+    later, earlier = F.filter(days, lambda d: d > month), F.filter(days, lambda d: d < month)
+    train = sums.where("not is_new").select(trained, F.explode(later).alias("tested_month"), "missing", *PRODUCTS)
+    test = sums.where("is_new").select(F.explode(earlier).alias("trained_month"), tested, "missing", *PRODUCTS)
+    pairs = spark.range(1).select(F.explode(days).alias("trained_month")).select("*", F.explode(F.filter(days, lambda d: d > F.col("trained_month"))).alias("tested_month"))
+    judged = fitted_and_judged(train, test, ["trained_month", "tested_month"])
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_train", "n_test")]
+    return pairs.join(judged, ["trained_month", "tested_month"], "left").select("trained_month", "tested_month", *counts, "r2", "rmse")
+
+
 _CURRENT_UA_PRICED = """
 WITH cur AS (
   SELECT * FROM listing_versions

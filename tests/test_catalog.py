@@ -9,7 +9,7 @@ from motorlot.plans.catalog import jobs
 def test_catalog_holds_every_job():
     names = set(jobs())
     assert {"search_listings", "ingest_feed_stream", "score_stream_with_swaps", "apply_saved_search_changes"} <= names
-    assert "model_store_from_table" not in names and len(names) == 55
+    assert "model_store_from_table" not in names and len(names) == 58
 
 
 def test_run_writes_the_result(spark, sf0001, tmp_path):
