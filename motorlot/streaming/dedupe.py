@@ -1,22 +1,18 @@
 """Drop re-sent adverts from the listing stream within a horizon of ingest time.
 
-Per listing the first message is kept; a later one is kept only when its
-ingest time is at least ``horizon`` after the listing's last kept message.
-
-Messages may reach the stream out of ingest-time order.  A message is
-therefore decided only once the event-time watermark (the latest ingest
-time seen, minus ``lateness``) has passed it: until then it waits in the
-state, and messages are decided per listing in order of ingest time,
-partition and offset.  The result is the same however the stream is split
-into micro-batches, as long as no message is later than ``lateness``
-(Spark drops such messages).  The state per listing is its last kept time,
-dropped once the watermark is past ``last kept + horizon`` (any later
-message is kept anyway), plus the messages still waiting.
-
-The state is keyed by listing, so it stays right when a restart uses another
-number of partitions, and no group holds more than one listing's waiting
-messages.  Messages still waiting when a finite replay ends are decided by
-``flush_waiting`` from the query's checkpointed state.
+Per listing the first message is kept; a later one is kept only when its ingest time
+is at least ``horizon`` after that of the listing's last kept message.
+
+Messages may reach the stream out of ingest-time order.  A message therefore waits
+until the watermark (the latest ingest time of earlier micro-batches less
+``lateness``) has passed it, and messages are decided in order of ingest time,
+partition and offset.  What a micro-batch has to know of a listing is its waiting
+messages and its last kept one while that is within the horizon; both are handed on
+with the decisions, in the files of the batch.
+
+A message behind the watermark comes too late for that.  It marks its listing, and
+the listing's messages are decided anew from the retained topic.  So the result is
+the same however the stream is split and however late messages are.
 """
 
 from __future__ import annotations
@@ -24,21 +20,25 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from motorlot.functions.text import strip_text
 from motorlot.operators import messages
+from motorlot.streaming.scoring import read_message_stream
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTPUT_SCHEMA = "msg_partition int, msg_offset long, listing_id string, ingested_at timestamp"
-STATE_SCHEMA = "last_kept long, wait_ts array<long>, wait_partition array<int>, wait_offset array<long>"
-HOUR_MICROS = 3_600_000_000
+KEPT = ["msg_partition", "msg_offset", "listing_id", "ingested_at"]
+HOUR = 3_600_000_000  # in microseconds, as all times here
+NEVER, ALWAYS = -(2**62), 2**62
+
+# What a row of a batch's files is: a decision, a message that waits, the last kept
+# message of a listing from an earlier batch, or a message that came too late.
+DECISIONS = "msg_partition int, msg_offset long, listing_id string, at long, role string"
 
 
 def keyed_messages(stream: DataFrame) -> DataFrame:
@@ -46,88 +46,87 @@ def keyed_messages(stream: DataFrame) -> DataFrame:
     parsed = messages.parse_messages(stream, keep=("msg_partition", "msg_offset"))
     link = strip_text(F.col("link"))
     usable = parsed.where(link.isNotNull() & (link != "") & F.col("ingested_at").isNotNull())
-    return usable.select("msg_partition", "msg_offset", F.sha2(link, 256).alias("listing_id"), "ingested_at")
-
-
-def _decide(ready: list[tuple], last: int | None, horizon_micros: int) -> tuple[list[tuple], int | None]:
-    """The kept ones of a listing's messages ``(ts, partition, offset)``, and its last kept time after them."""
-    kept = []
-    for message in sorted(ready):
-        if last is None or message[0] >= last + horizon_micros:
-            kept.append(message)
-            last = message[0]
-    return kept, last
-
-
-def _frame(kept: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(kept, columns=["msg_partition", "msg_offset", "listing_id", "ingested_at"])
-    frame["ingested_at"] = pd.to_datetime(frame["ingested_at"], unit="us")
-    return frame.astype({"msg_partition": "int32", "msg_offset": "int64"})
-
-
-def _step(horizon_micros: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, *columns = state.get if state.exists else (None, [], [], [])
-        waiting = list(zip(*columns))
-        for f in batches:
-            ts = f["ingested_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-            waiting.extend(zip(ts, f["msg_partition"].tolist(), f["msg_offset"].tolist()))
-        watermark = state.getCurrentWatermarkMs() * 1000
-        kept, last = _decide([m for m in waiting if m[0] <= watermark], last, horizon_micros)
-        waiting = [m for m in waiting if m[0] > watermark]
-        if last is not None and last + horizon_micros <= watermark:
-            last = None
-        if last is not None or waiting:
-            state.update((last, *([m[k] for m in waiting] for k in range(3))))
-            due = [m[0] for m in waiting] + ([] if last is None else [last + horizon_micros])
-            state.setTimeoutTimestamp(max(int(min(due) // 1000), state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        if kept:
-            yield _frame([(part, off, key[0], t) for t, part, off in kept])
-
-    return step
-
-
-def dedupe_stream(stream: DataFrame, lateness: str = "1 hour", horizon_micros: int = HOUR_MICROS) -> DataFrame:
-    """Kept messages of a streaming message frame (decided as the watermark passes them)."""
-    keyed = keyed_messages(stream).withWatermark("ingested_at", lateness)
-    return keyed.groupBy("listing_id").applyInPandasWithState(
-        _step(horizon_micros),
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def _flush(horizon_micros: int):
-    def flush(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        kept = []
-        for row in pdf.itertuples(index=False):
-            last = None if pd.isna(row.last_kept) else int(row.last_kept)
-            waiting = list(zip(row.wait_ts, row.wait_partition, row.wait_offset))
-            kept.extend((part, off, row.listing_id, t) for t, part, off in _decide(waiting, last, horizon_micros)[0])
-        if kept:
-            yield _frame(kept)
-
-    return flush
-
-
-def flush_waiting(spark: SparkSession, checkpoint: str, horizon_micros: int = HOUR_MICROS) -> DataFrame:
-    """Decide the messages still waiting in a stopped dedupe query's state.
-
-    For a finite replay, the stream's output plus these rows is the whole
-    result.  The state is read from the checkpoint as of its last commit.
-    """
-    try:
-        state = spark.read.format("statestore").load(checkpoint).select("key.listing_id", "value.groupState.*")
-    except AnalysisException:  # no micro-batch was ever committed, so nothing waits
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        step = _flush(horizon_micros)
-        for pdf in batches:
-            yield from step(pdf)
-
-    return state.mapInPandas(run, OUTPUT_SCHEMA)
+    return usable.select("msg_partition", "msg_offset", F.sha2(link, 256).alias("listing_id"), F.unix_micros("ingested_at").alias("at"))
+
+
+def _decide(rows: DataFrame, watermark: int, horizon: int) -> DataFrame:
+    """Decide messages up to the watermark; each listing is read in order, one row at a time."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listing = last = None
+        for batch in batches:
+            places, roles = [], []
+            columns = (batch.column(c).to_pylist() for c in ("listing_id", "at", "role"))
+            for place, (listing_id, at, role) in enumerate(zip(*columns, strict=True)):
+                if listing_id != listing:
+                    listing, last = listing_id, None
+                if role in ("kept", "last"):
+                    role, last = "last", at
+                elif role != "late":
+                    role = "waiting" if at > watermark else "kept" if last is None or at >= last + horizon else "dropped"
+                    last = at if role == "kept" else last
+                if role != "dropped":
+                    places.append(place)
+                    roles.append(role)
+            yield batch.take(pa.array(places, pa.int64())).set_column(4, "role", pa.array(roles, pa.string()))
+
+    in_order = rows.repartition("listing_id").sortWithinPartitions("listing_id", "at", "msg_partition", "msg_offset")
+    return in_order.mapInArrow(task, DECISIONS)
+
+
+class DedupeJob:
+    """Deduplicates the topic at ``source``; decisions and checkpoint are kept under ``root``."""
+
+    def __init__(
+        self, spark: SparkSession, source: str, root: str, lateness: int = HOUR, horizon: int = HOUR, max_files_per_trigger: int | None = None
+    ) -> None:
+        self.spark, self.source, self.root = spark, source, root
+        self.lateness, self.horizon, self.max_files_per_trigger = lateness, horizon, max_files_per_trigger
+
+    def _batch(self, number: int) -> DataFrame:
+        if number < 0:
+            return self.spark.createDataFrame([], DECISIONS)
+        return self.spark.read.schema(DECISIONS).parquet(f"{self.root}/decisions/batch={number}")
+
+    def _watermark(self, number: int) -> int:
+        """How far a batch may decide: the latest message before it always waits, so it is among those handed on."""
+        latest = self._batch(number - 1).where("role = 'waiting'").agg(F.max("at")).first()[0]
+        return NEVER if latest is None else latest - self.lateness
+
+    def _open(self, number: int) -> DataFrame:
+        """What a batch hands on: waiting messages, and last kept ones that may still drop others."""
+        recent = F.col("role").isin("kept", "last") & (F.col("at") + self.horizon > self._watermark(number))
+        return self._batch(number).where((F.col("role") == "waiting") | recent)
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        decided = self._watermark(number - 1) if number else NEVER
+        role = F.when(F.col("at") <= decided, "late").otherwise("new").alias("role")
+        rows = keyed_messages(batch).select("*", role).unionByName(self._open(number - 1) if number else self._batch(-1))
+        _decide(rows, self._watermark(number), self.horizon).write.mode("overwrite").parquet(f"{self.root}/decisions/batch={number}")
+
+    def run_available(self) -> None:
+        """Process all messages not read yet, then stop; a restart goes on from here."""
+        stream = read_message_stream(self.spark, self.source, max_files_per_trigger=self.max_files_per_trigger)
+        writer = stream.writeStream.foreachBatch(self._process).option("checkpointLocation", f"{self.root}/checkpoint")
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    def kept(self, topic: DataFrame) -> DataFrame:
+        """All kept messages so far, as if the stream had ended: waiting ones are decided too.
+
+        ``topic`` holds the messages read so far; only those of listings with late ones are used.
+        """
+        try:
+            decisions = self.spark.read.schema(f"{DECISIONS}, batch int").parquet(f"{self.root}/decisions")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            decisions = self._batch(-1).withColumn("batch", F.lit(None).cast("int"))  # nothing was read yet
+        last = decisions.agg(F.max("batch")).first()[0]
+        ended = _decide(self._open(-1 if last is None else last), ALWAYS, self.horizon)
+        found = decisions.drop("batch").unionByName(ended).where("role = 'kept'")
+        late = decisions.where("role = 'late'").select("listing_id").distinct()
+        if not late.isEmpty():
+            again = keyed_messages(topic).join(late, "listing_id", "left_semi").withColumn("role", F.lit("new"))
+            corrected = _decide(again.select(*decisions.drop("batch").columns), ALWAYS, self.horizon)
+            found = found.join(late, "listing_id", "left_anti").unionByName(corrected)
+        return found.withColumn("ingested_at", F.timestamp_micros("at")).select(*KEPT)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from motorlot.operators import model_store
 from motorlot.streaming.alerts import saved_search_alerts
-from motorlot.streaming.dedupe import dedupe_stream
+from motorlot.streaming.dedupe import DedupeJob
 from motorlot.streaming.scored_log import run_to_sink, tail_scored
 from motorlot.streaming.scoring import ScoringJob, read_message_stream, score_messages
 
@@ -122,31 +122,47 @@ def _dedupe_by_hand(spark, folder):
     return sorted(kept)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_dedupe_matches_hand_replay(spark, which, request, tmp_path):
-    from motorlot.streaming.dedupe import flush_waiting
+def _kept(job, topic):
+    return sorted((r.msg_partition, r.msg_offset) for r in job.kept(topic).collect())
 
-    folder = request.getfixturevalue(which)
-    stream = read_message_stream(spark, os.path.join(folder, "listing_messages.parquet"))
-    out = run_to_sink(dedupe_stream(stream), str(tmp_path / "o"), str(tmp_path / "c"))
-    out = out.unionByName(flush_waiting(spark, str(tmp_path / "c")))
-    assert sorted((r.msg_partition, r.msg_offset) for r in out.collect()) == _dedupe_by_hand(spark, folder)
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dedupe_matches_hand_replay(spark, which, request, scratch):
+    folder = request.getfixturevalue(which)
+    topic = os.path.join(folder, "listing_messages.parquet")
+    job = DedupeJob(spark, topic, scratch)
+    job.run_available()
+    assert _kept(job, spark.read.parquet(topic)) == _dedupe_by_hand(spark, folder)
 
-def test_dedupe_does_not_depend_on_the_split(spark, sf001, tmp_path):
-    from motorlot.streaming.dedupe import flush_waiting
 
+@pytest.mark.parametrize("order", [["msg_time", "msg_partition", "msg_offset"], ["msg_offset", "msg_partition"], ["value"]])
+def test_dedupe_does_not_depend_on_the_split(spark, sf001, tmp_path, order):
+    """By broker time messages are minutes out of order; by offset or content many are days late."""
     msgs = _messages(spark, sf001)
     src = str(tmp_path / "topic")
-    # Arrival order follows broker time, which is a few minutes out of ingest-time order.
-    for path, chunk in _land(msgs, src, 5, ["msg_time", "msg_partition", "msg_offset"]):
+    for path, chunk in _land(msgs, src, 5, order):
         _write(spark, msgs.schema, path, chunk)
-    stream = read_message_stream(spark, src, max_files_per_trigger=1)
-    out = run_to_sink(dedupe_stream(stream), str(tmp_path / "o"), str(tmp_path / "c"))
-    emitted = out.count()
-    out = out.unionByName(flush_waiting(spark, str(tmp_path / "c")))
-    assert 0 < emitted < out.count()
-    assert sorted((r.msg_partition, r.msg_offset) for r in out.collect()) == _dedupe_by_hand(spark, sf001)
+    job = DedupeJob(spark, src, str(tmp_path / "job"), max_files_per_trigger=1)
+    job.run_available()
+    roles = {r.role: r["count"] for r in spark.read.parquet(f"{tmp_path}/job/decisions").groupBy("role").count().collect()}
+    assert roles["kept"] > 0 and ("late" in roles) == (order != ["msg_time", "msg_partition", "msg_offset"])
+    assert _kept(job, msgs) == _dedupe_by_hand(spark, sf001)
+
+
+def test_a_message_two_hours_late_corrects_its_listing(spark, tmp_path):
+    """Made-up messages; the late one at 8:30 is kept and drops the one at 9:00, which was kept before."""
+    def land(name, *times):
+        value = [f'{{"link": "a", "@timestamp": "2024-01-01T{t}:00Z"}}' for t in times]
+        rows = [("t", int(name), k, None, v) for k, v in enumerate(value)]
+        spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, msg_time timestamp, value string").write.mode("append").parquet(src)
+
+    src, kept = str(tmp_path / "topic"), []
+    job = DedupeJob(spark, src, str(tmp_path / "job"))
+    for name, times in enumerate((["09:00", "09:59", "11:00"], ["12:00"], ["13:00"], ["08:30"])):
+        land(str(name), *times)
+        job.run_available()
+        kept.append([r.ingested_at.strftime("%H:%M") for r in job.kept(spark.read.parquet(src)).orderBy("ingested_at").collect()])
+    assert kept == [["09:00", "11:00"], ["09:00", "11:00", "12:00"], ["09:00", "11:00", "12:00", "13:00"], ["08:30", "09:59", "11:00", "12:00", "13:00"]]
 
 
 def test_alerts_never_repeat_across_restarts(spark, sf001, tmp_path):
@@ -215,28 +231,25 @@ def test_salted_alert_join_gives_the_same_alerts(spark, sf001):
 
 
 def test_dedupe_of_an_empty_topic(spark, sf001, tmp_path):
-    from motorlot.streaming.dedupe import flush_waiting
-
     msgs = _messages(spark, sf001)
     src = str(tmp_path / "topic")
     msgs.limit(0).write.parquet(src)
-    out = run_to_sink(dedupe_stream(read_message_stream(spark, src)), str(tmp_path / "o"), str(tmp_path / "c"))
-    assert out.unionByName(flush_waiting(spark, str(tmp_path / "c"))).count() == 0
+    job = DedupeJob(spark, src, str(tmp_path / "job"))
+    job.run_available()
+    assert job.kept(msgs.limit(0)).count() == 0
 
 
 def test_dedupe_keeps_its_state_when_partitions_change(spark, sf001, tmp_path):
-    from motorlot.streaming.dedupe import flush_waiting
-
     msgs = _messages(spark, sf001)
-    src, out, ckpt = (str(tmp_path / name) for name in ("topic", "o", "c"))
+    src = str(tmp_path / "topic")
     landed = _land(msgs, src, 2, ["msg_time", "msg_partition", "msg_offset"])
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         for partitions, part in zip(("3", "5"), landed):
             spark.conf.set("spark.sql.shuffle.partitions", partitions)
             _write(spark, msgs.schema, *part)
-            kept = run_to_sink(dedupe_stream(read_message_stream(spark, src)), out, ckpt)
+            job = DedupeJob(spark, src, str(tmp_path / "job"))
+            job.run_available()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    kept = kept.unionByName(flush_waiting(spark, ckpt))
-    assert sorted((r.msg_partition, r.msg_offset) for r in kept.collect()) == _dedupe_by_hand(spark, sf001)
+    assert _kept(job, msgs) == _dedupe_by_hand(spark, sf001)
