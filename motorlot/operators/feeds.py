@@ -27,15 +27,15 @@ FEED_XML_SCHEMA = (
     "_corrupt string"
 )
 
-# Name of the document element: skip the XML declaration, processing
-# instructions, comments and a DOCTYPE, then take the local element name.
-ROOT_ELEMENT = r"(?s)^\x{FEFF}?\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
+# Name of the document element, with and without its prefix: skip the XML
+# declaration, processing instructions, comments and a DOCTYPE.
+ROOT_ELEMENT = r"(?s)^\x{FEFF}?\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)\s*)*<((?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*))"
 
 # Text that isn't markup: comments and CDATA sections.
 NOT_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
-# The end of a feed: its root closes, and only processing instructions follow.
-FEED_END = r"(?s)(?:</(?:[\w.\-]+:)?(?:rss|feed)\s*>|^[^<]*(?:<[?!][^>]*>\s*)*<[^<>]*/>)\s*(?:<\?.*?\?>\s*)*$"
-CLOSED_ROOT = r"</(?:[\w.\-]+:)?(?:rss|feed)\s*>"
+# The rest of a tag after its name; attribute values may hold a '>'.
+TAG_REST = r"""\E(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+ONLY_INSTRUCTIONS = r"(?s)^\s*(?:<\?.*?\?>\s*)*$"
 ATOM_ROOT = r"""<(?:[\w.\-]+:)?feed\b[^>]*\bxmlns(?::[\w.\-]+)?\s*=\s*["']http://www\.w3\.org/2005/Atom["']"""
 
 # First path segment of the feed URL names the market ('ua', 'pl').
@@ -57,6 +57,20 @@ def market_of(feed_url: Column) -> Column:
     return F.nullif(F.regexp_extract(feed_url, MARKET_SEGMENT, 1), F.lit(""))
 
 
+def _one_root(markup: Column, name: Column) -> Column:
+    """Whether the element ``name``, which opens the document, also ends it: ``from_xml`` stops where it closes."""
+    tags = F.regexp_extract_all(markup, F.concat(F.lit(r"</?\Q"), name, F.lit(TAG_REST)), F.lit(0))
+    closed, reopened = F.lit(-1), F.lit(-2)
+
+    def depth(open_tags: Column, tag: Column) -> Column:
+        ends = F.when(open_tags == 1, closed).otherwise(open_tags - 1)
+        alone = F.when(open_tags == 0, closed).otherwise(open_tags)
+        return F.when(open_tags < 0, reopened).when(tag.startswith("</"), ends).when(tag.endswith("/>"), alone).otherwise(open_tags + 1)
+
+    after = F.call_function("substring_index", markup, F.element_at(tags, -1), F.lit(-1))
+    return (F.size(tags) > 0) & (F.aggregate(tags, F.lit(0), depth) == closed) & after.rlike(ONLY_INSTRUCTIONS)
+
+
 def _rss_item(it: Column) -> Column:
     return F.struct(
         F.lit(None).cast("string").alias("reason"),
@@ -112,17 +126,16 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     body = F.col("body")
     blank = body.isNull() | body.rlike(r"^\s*$")
     doc = F.when(~blank, F.from_xml(body, FEED_XML_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
-    root = F.regexp_extract(body, ROOT_ELEMENT, 1)
-    # from_xml stops at the end of the first root element and doesn't look at namespaces.
+    root = F.regexp_extract(body, ROOT_ELEMENT, 2)
     markup = F.regexp_replace(body, NOT_MARKUP, "")
-    whole = markup.rlike(FEED_END) & (F.regexp_count(markup, F.lit(CLOSED_ROOT)) <= 1)
+    whole = _one_root(markup, F.regexp_extract(body, ROOT_ELEMENT, 1))
     root = F.when((root != "feed") | markup.rlike(ATOM_ROOT), root)
     parsed = snapshots.select(
         "feed_url", "fetched_at", "body", blank.alias("blank"), doc.alias("doc"), root.alias("root"), whole.alias("whole")
     )
     rows = (
         F.when(F.col("blank"), _reject(F.lit("empty")))
-        .when(F.col("doc._corrupt").isNotNull() | (F.col("root").isin("rss", "feed") & ~F.col("whole")), _reject(F.lit("malformed")))
+        .when(F.col("doc._corrupt").isNotNull() | ~F.col("whole"), _reject(F.lit("malformed")))
         .when(F.col("root") == "rss", F.transform(F.coalesce(F.col("doc.channel.item"), F.array()), _rss_item))
         .when(F.col("root") == "feed", F.transform(F.coalesce(F.col("doc.entry"), F.array()), _atom_entry))
         .otherwise(_reject(F.lit("not_a_feed")))
@@ -170,7 +183,7 @@ def atom_entries(snapshots: DataFrame) -> DataFrame:
 
 
 def _only(snapshots: DataFrame, root: str) -> DataFrame:
-    marked = distinct_snapshots(snapshots).withColumn("_root", F.regexp_extract(F.col("body"), ROOT_ELEMENT, 1))
+    marked = distinct_snapshots(snapshots).withColumn("_root", F.regexp_extract(F.col("body"), ROOT_ELEMENT, 2))
     return items_of(parse_snapshots(marked.where(F.col("_root") == root).drop("_root"))).drop("market")
 
 

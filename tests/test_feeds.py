@@ -99,9 +99,20 @@ def test_only_well_formed_feeds_count(spark):
         atom + "<other/>": "malformed",
         atom.replace("http://www.w3.org/2005/Atom", "urn:other"): "not_a_feed",
         "<html><body>x</body></html>": "not_a_feed",
+        rss.replace("<item>", "<item><feed>f</feed><rss>inner</rss><x a='>'/>"): None,
+        atom.replace("<entry>", "<entry><x:feed xmlns:x='urn:x'/><feed/>"): None,
+        atom.replace("feed", "a:feed").replace("entry", "a:entry").replace("xmlns", "xmlns:a"): None,
+        "<html><body>x</body></html><junk>": "malformed",
+        "<html></html><html></html>": "malformed",
+        "<html/><html/>": "malformed",
+        "<html></html> text": "malformed",
+        "<a.b><a.b/></a.b>": "not_a_feed",
+        atom.replace("http://www.w3.org/2005/Atom", "urn:other") + " text": "malformed",
+        "text " + rss: "malformed",
+        "no markup at all": "malformed",
     }
     rows = [(f"http://x/ua/{k}", body) for k, body in enumerate(bodies)]
     snapshots = spark.createDataFrame(rows, "feed_url string, body string").selectExpr("feed_url", "timestamp'2024-01-01' AS fetched_at", "body")
     found = {r.feed_url: r.reason for r in feeds.feed_rejects(snapshots).collect()}
     assert found == {f"http://x/ua/{k}": reason for k, reason in enumerate(bodies.values()) if reason}
-    assert feeds.feed_items(snapshots).count() == 4
+    assert feeds.feed_items(snapshots).count() == 6
