@@ -76,9 +76,6 @@ def _new_order() -> Column:
     )
 
 
-ORDER_TYPE = "struct<ingested_at:timestamp,stored:int,seq:bigint,feed_url:string,item_pos:int>"
-
-
 def ordered_stored(stored: DataFrame) -> DataFrame:
     """Stored versions with their merge order.
 

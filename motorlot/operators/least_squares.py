@@ -10,7 +10,7 @@ whatever mean a model fills it with.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -75,6 +75,18 @@ def _solve(a: np.ndarray, b: np.ndarray, iterations: int) -> np.ndarray:
     return x
 
 
+def _errors(test: pd.DataFrame, means: np.ndarray, constant: float, weights: np.ndarray) -> tuple[float | None, float | None]:
+    """R squared and root mean squared error of a model over the rows behind the sums; None without rows."""
+    count = test[PRODUCTS[0]].sum()
+    if not count:
+        return None, None
+    judged = _filled(test, means)
+    error = np.array([-constant, *-weights, 1.0])
+    squares = max(error @ judged @ error, 0.0)
+    around_mean = judged[-1, -1] - judged[0, -1] ** 2 / count
+    return 1 - squares / around_mean if around_mean > 0 else None, (squares / count) ** 0.5
+
+
 def _report(train: pd.DataFrame, test: pd.DataFrame, iterations: int) -> list:
     """The values of ``REPORT`` for one group."""
     missing = train["missing"].astype(int).to_numpy()
@@ -97,14 +109,7 @@ def _report(train: pd.DataFrame, test: pd.DataFrame, iterations: int) -> list:
     constant = centre[-1] - weights @ means
 
     typical = np.array([TYPICAL[f] for f in FEATURES])
-    r2 = rmse = None
-    if n_test:
-        judged = _filled(test, means)
-        error = np.array([-constant, *-weights, 1.0])
-        squares = max(error @ judged @ error, 0.0)
-        around_mean = judged[-1, -1] - judged[0, -1] ** 2 / n_test
-        rmse = (squares / n_test) ** 0.5
-        r2 = 1 - squares / around_mean if around_mean > 0 else None
+    r2, rmse = _errors(test, means, constant, weights)
     stated = [[float(v) if k else None for v, k in zip(values, known, strict=True)] for values in (means + typical, weights)]
     return [n_train, n_test, *stated[0], float(constant + TYPICAL[LABEL] - weights @ typical), *stated[1], r2, rmse]
 
@@ -127,6 +132,27 @@ def fitted_and_judged(train: DataFrame, test: DataFrame, by: Sequence[str], iter
     return sides.groupBy(*by).applyInPandas(report, schema)
 
 
+def judged_models(models: DataFrame, test: DataFrame) -> DataFrame:
+    """``model_name``, ``n_test``, ``r2``, ``rmse`` of each stored model over the rows ``test``.
+
+    The rows are read once, however many models there are.
+    """
+    sums = sums_of_products(test, []).toPandas()  # at most eight rows
+    n_test, typical = int(round(sums[PRODUCTS[0]].sum())), np.array([TYPICAL[f] for f in FEATURES])
+    fields = [*[f"coef_{f}" for f in FEATURES], *[f"mean_{f}" for f in FEATURES]]
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name, intercept, *values in batch[["model_name", "intercept", *fields]].itertuples(index=False):
+                weights, means = np.split(np.nan_to_num(np.array(values, float)), 2)  # a feature that a model leaves out has neither
+                constant = intercept + weights @ typical - TYPICAL[LABEL]
+                rows.append([name, n_test, *_errors(sums, means - typical, constant, weights)])
+            yield pd.DataFrame(rows, columns=["model_name", "n_test", "r2", "rmse"]).astype(object)
+
+    return models.mapInPandas(judge, "model_name string, n_test long, r2 double, rmse double")
+
+
 def learning_curve(train: DataFrame, test: DataFrame, limits: Sequence[int] | None = None, iterations: int = 100) -> DataFrame:
     """Models fitted on the first ``row_limit`` training rows by ``listing_id``, all judged on the whole test side.
 

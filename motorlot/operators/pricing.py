@@ -6,7 +6,7 @@ missing features.  Training uses Spark ML (``Imputer``, ``VectorAssembler``,
 ``LinearRegression`` with the normal-equation solver, no regularisation),
 which aggregates the 3x3 normal equations across the cluster in one pass.
 Scoring with a parameter row is a plain Column expression, so batch and
-streaming scoring stay inside whole-stage code generation.
+stream scoring stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -176,29 +176,6 @@ def metrics(scored: DataFrame, label: str = LABEL, pred: str = "prediction") ->
     )
 
 
-def metrics_for_models(test: DataFrame, models: list[PriceModel]) -> DataFrame:
-    """Holdout metrics of several models in one pass over the test rows.
-
-    Every model's squared error is its own aggregate column, so no
-    model-by-row pairs are materialised.
-    """
-    n = F.count(F.lit(1))
-    aggs = [n.alias("n_test"), (F.var_pop(F.col(LABEL)) * n).alias("sst")]
-    for i, m in enumerate(models):
-        aggs.append(F.sum(F.pow(F.col(LABEL) - prediction(m), 2)).alias(f"sse_{i}"))
-    row = test.agg(*aggs)
-    per_model = [
-        F.struct(
-            F.lit(m.model_name).alias("model_name"),
-            F.col("n_test"),
-            (F.lit(1.0) - F.try_divide(F.col(f"sse_{i}"), F.col("sst"))).alias("r2"),
-            F.sqrt(F.try_divide(F.col(f"sse_{i}"), F.col("n_test").cast("double"))).alias("rmse"),
-        )
-        for i, m in enumerate(models)
-    ]
-    return row.select(F.inline(F.array(*per_model)))
-
-
 def model_row(model: PriceModel, trained_at: Column | None = None) -> list[Column]:
     """Columns of the model-store layout for one model."""
     return [
@@ -232,11 +209,6 @@ def split_train_test(rows: DataFrame, seed: int = SPLIT_SEED, cut: str = SPLIT_C
     return rows.where(s == "train"), rows.where(s == "test")
 
 
-def assemble_features(df: DataFrame, output: str = "features") -> DataFrame:
-    """The ``[engine_cubic_cm, race_km, year]`` vector used by Spark ML models."""
-    return VectorAssembler(inputCols=FEATURES, outputCol=output, handleInvalid="keep").transform(df)
-
-
 def predict_prices(df: DataFrame, model: PriceModel | PipelineModel) -> DataFrame:
     """Add ``prediction``: a parameter model fills features in place; a fitted
     Spark ML pipeline is applied as is and its feature vector dropped."""

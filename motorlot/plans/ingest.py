@@ -10,27 +10,20 @@ from motorlot.operators.listings import VERSION_COLUMNS
 from motorlot.operators.store import COUNTS, ListingStore
 from motorlot.plans.common import new_table_path, start, table, write_and_read, write_current
 from motorlot.sources.tables import table_path
-from motorlot.streaming.ingest import FeedIngestStream
+from motorlot.streams.ingest import FeedIngestStream
 
 CURRENT_COLUMNS = ["listing_id", *VERSION_COLUMNS]
 
 
-def _run_batch(spark: SparkSession, folder: str, markets: tuple[str, ...], work: str, publish: bool = False, repeat: bool = False):
-    """Parse, quarantine, append and merge one batch of landed snapshots.
-
-    With ``repeat`` the same batch is appended a second time, as a retried
-    run would, which must leave the log unchanged.
-    """
+def _run_batch(spark: SparkSession, folder: str, markets: tuple[str, ...], work: str, publish: bool = False):
+    """Parse, quarantine, append and merge one batch of landed snapshots."""
     snapshots = table(spark, folder, "feed_snapshots")
     stored = table(spark, folder, "listing_versions").where(F.col("market").isin(*markets))
     staged = write_and_read(ingest.parse_batch(snapshots, markets), f"{work}/staged")  # bodies parsed once
     versions = ingest.versions_of(staged, markets).persist()
     write_and_read(feeds.rejects_of(staged), f"{work}/rejects")
     log = ingest.VersionLog(spark, stored, f"{work}/versions")
-    batch_id = ingest.content_batch_id(snapshots)
-    log.append(versions, batch_id)
-    if repeat:
-        log.append(versions, batch_id)
+    log.append(versions, ingest.content_batch_id(snapshots))
     versions.unpersist()
     if publish:
         appended = log.appended().where(F.col("market") == "ua")
@@ -71,7 +64,7 @@ def ingest_pl_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming ingest of landed snapshots into the store, stopped and resumed once."""
+    """Continuous ingest of landed snapshots into the store, stopped and resumed once."""
     start(spark)
     work = new_table_path(spark, "ingest_stream")
     job = FeedIngestStream(spark, table_path(folder, "feed_snapshots"), table(spark, folder, "listing_versions"), work)

@@ -1,4 +1,4 @@
-"""Scored-log jobs: live filter, rounded view, retention and streaming tails."""
+"""Scored-log jobs: live filter, rounded view, retention and live tails."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motorlot.operators import live
 from motorlot.plans.common import new_table_path, start, table, write_and_read
 from motorlot.sources.tables import table_path
-from motorlot.streaming.scored_log import run_to_sink, tail_scored
+from motorlot.streams.scored_log import run_to_sink, tail_scored
 
 # The live page's viewer filter used by the bundled jobs.
 VIEWER = live.LiveFilterSpec(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlot.operators import model_store, pricing
 from motorlot.operators.currency import with_dollar_price
-from motorlot.operators.least_squares import MODEL_FIELDS, PRODUCTS, fitted_and_judged, learning_curve, sums_of_products
+from motorlot.operators.least_squares import MODEL_FIELDS, PRODUCTS, fitted_and_judged, judged_models, learning_curve, sums_of_products
 from motorlot.operators.listings import current_listings, past_and_new
 from motorlot.plans.common import new_table_path, start, table, write_and_read
 
@@ -135,7 +135,7 @@ def price_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     model = model_store.load_model(spark, root, model_store.DEFAULT_MODEL)
     cur = current_listings(table(spark, folder, "listing_versions"), ["market", "price_usd", *pricing.FEATURES])
     ua = cur.where(F.col("market") == "ua")
-    return pricing.score(ua, model).select("listing_id", *pricing.FEATURES, "price_usd", "prediction")
+    return pricing.predict_prices(ua, model).select("listing_id", *pricing.FEATURES, "price_usd", "prediction")
 
 
 def evaluate_price_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +150,8 @@ def evaluate_price_model(spark: SparkSession, folder: str) -> DataFrame:
 def compare_price_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored model on the same holdout, ranked by RMSE then name."""
     start(spark)
-    models = model_store.models_from_table(table(spark, folder, "price_models"))
     test = pricing.with_side(_training_rows(spark, folder)).where(F.col("side") == "test")
-    scored = pricing.metrics_for_models(test, models)
-    from pyspark.sql import Window
-
+    scored = judged_models(table(spark, folder, "price_models"), test)
     w = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("model_name").asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).select("model_name", "n_test", "r2", "rmse", "rank")
 

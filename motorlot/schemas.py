@@ -1,7 +1,7 @@
 """Fixed schemas of the stored tables and the wire message.
 
 Readers always pass these schemas so that a landed file with a missing or
-extra column never changes a job's types, and streaming reads need no
+extra column never changes a job's types, and stream reads need no
 inference.
 """
 

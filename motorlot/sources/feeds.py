@@ -15,12 +15,12 @@ from motorlot import schemas
 from motorlot.sources.tables import stream_source_path
 
 
-def read_feeds(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feeds(spark: SparkSession, path: str, as_stream: bool = False, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Snapshots as ``feed_url, fetched_at, body``."""
     if fmt == "text":
-        reader = spark.readStream if streaming else spark.read
+        reader = spark.readStream if as_stream else spark.read
         reader = reader.format("text").option("wholetext", "true")
-        if streaming and max_files_per_trigger:
+        if as_stream and max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.load(path)
         return raw.select(
@@ -28,7 +28,7 @@ def read_feeds(spark: SparkSession, path: str, streaming: bool = False, fmt: str
             F.col("_metadata.file_modification_time").alias("fetched_at"),
             F.col("value").alias("body"),
         )
-    if streaming:
+    if as_stream:
         reader = spark.readStream.schema(schemas.FEED_SNAPSHOTS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of a named table: files already there, then new ones."""
+    """A named table as a stream: files already there, then new ones."""
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

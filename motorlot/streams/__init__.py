@@ -1,4 +1,4 @@
-"""Checkpointed Structured Streaming jobs.
+"""Checkpointed stream jobs.
 
 Every job here requires a checkpoint location and writes with Spark's file
 sink, whose commit log makes output exactly-once: a restarted query resumes

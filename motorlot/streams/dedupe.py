@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from motorlot.functions.text import strip_text
 from motorlot.operators import messages
-from motorlot.streaming.scoring import read_message_stream
+from motorlot.streams.scoring import read_message_stream
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

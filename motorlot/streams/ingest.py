@@ -1,4 +1,4 @@
-"""Streaming ingest of landed feed snapshots into the listings store.
+"""Continuous ingest of landed feed snapshots into the listings store.
 
 Each micro-batch is handled by ``foreachBatch`` as one idempotent unit:
 its rejects and new versions are written under the batch id (a retried

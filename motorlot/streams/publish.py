@@ -39,5 +39,5 @@ def publish_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
         publish_batch(new).write.mode("overwrite").text(f"{sink}/batch_id={batch_id}")
         batch.select("feed_url", "fetched_at").write.mode("overwrite").parquet(f"{keys}/batch_id={batch_id}")
 
-    stream = read_feeds(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    stream = read_feeds(spark, source, as_stream=True, max_files_per_trigger=max_files_per_trigger)
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from motorlot.functions.text import link_fingerprint
 from motorlot.operators import feeds, messages, normalize, pricing
 from motorlot.sources.feeds import read_feeds
-from motorlot.streaming.scoring import read_message_stream, score_messages, write_scored
+from motorlot.streams.scoring import read_message_stream, score_messages, write_scored
 
 
 def test_raw_xml_files_are_read_whole_with_provenance(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Streams: restarts, model swaps, tails, dedupe, alerts and streaming ingest."""
+"""Streams: restarts, model swaps, tails, dedupe, alerts and continuous ingest."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlot.operators import model_store
-from motorlot.streaming.alerts import saved_search_alerts
-from motorlot.streaming.dedupe import DedupeJob
-from motorlot.streaming.scored_log import run_to_sink, tail_scored
-from motorlot.streaming.scoring import ScoringJob, read_message_stream, score_messages
+from motorlot.plans.scoring import score_stream_with_swaps
+from motorlot.streams.alerts import saved_search_alerts
+from motorlot.streams.dedupe import DedupeJob
+from motorlot.streams.scored_log import run_to_sink, tail_scored
+from motorlot.streams.scoring import ScoringJob, read_message_stream, score_messages
 
 
 def _land(df, folder, parts, key):
@@ -165,6 +166,22 @@ def test_a_message_two_hours_late_corrects_its_listing(spark, tmp_path):
     assert kept == [["09:00", "11:00"], ["09:00", "11:00", "12:00"], ["09:00", "11:00", "12:00", "13:00"], ["08:30", "09:59", "11:00", "12:00", "13:00"]]
 
 
+def test_swaps_while_messages_flow(spark, sf0001, tmp_path):
+    """Twelve files of messages and eight swap requests; models follow one another in the order of the requests."""
+    msgs = spark.read.parquet(os.path.join(sf0001, "listing_messages.parquet"))
+    for path, chunk in _land(msgs, str(tmp_path / "listing_messages.parquet"), 12, ["msg_partition", "msg_offset"]):
+        _write(spark, msgs.schema, path, chunk)
+    for name in ("price_models", "model_swaps"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scored = score_stream_with_swaps(spark, str(tmp_path))
+    written = scored.select("model_name", F.col("_metadata.file_modification_time").alias("at")).groupBy("model_name").agg(F.min("at").alias("at"))
+    names = [r.model_name for r in written.orderBy("at").collect()]
+    stored = {r.model_name for r in spark.read.parquet(str(tmp_path / "price_models.parquet")).collect()}
+    asked = [r.model_name for r in spark.read.parquet(str(tmp_path / "model_swaps.parquet")).orderBy("swap_id").collect() if r.model_name in stored]
+    assert len(names) > 1 and names == list(dict.fromkeys(["trainedModel", *asked]))[: len(names)]
+    assert scored.count() == msgs.count() == scored.select("msg_partition", "msg_offset").distinct().count()
+
+
 def test_alerts_never_repeat_across_restarts(spark, sf001, tmp_path):
     msgs = _messages(spark, sf001)
     saved = spark.read.parquet(os.path.join(sf001, "saved_searches.parquet"))
@@ -182,7 +199,7 @@ def test_alerts_never_repeat_across_restarts(spark, sf001, tmp_path):
 
 def test_stream_ingest_equals_batch_ingest_in_any_order(spark, sf001, tmp_path):
     from motorlot.operators import ingest
-    from motorlot.streaming.ingest import FeedIngestStream
+    from motorlot.streams.ingest import FeedIngestStream
 
     snaps = spark.read.parquet(os.path.join(sf001, "feed_snapshots.parquet"))
     stored = spark.read.parquet(os.path.join(sf001, "listing_versions.parquet"))
@@ -205,7 +222,7 @@ def test_stream_ingest_equals_batch_ingest_in_any_order(spark, sf001, tmp_path):
 
 
 def test_publishing_as_a_stream_equals_the_batch(spark, sf001, tmp_path):
-    from motorlot.streaming.publish import publish_batch, publish_stream
+    from motorlot.streams.publish import publish_batch, publish_stream
 
     snaps = spark.read.parquet(os.path.join(sf001, "feed_snapshots.parquet"))
     src = str(tmp_path / "landed")
