@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from motorlot.llm.tokens import Encoder, tokenizer_bytes
+from motorlot.llm.tokens import Encoder
 from motorlot.llm.words import slices
 
 # Tokens at which attention costs a piece as much as everything else (6 * model width of 1,024).
@@ -45,13 +45,13 @@ def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int,
     return pieces
 
 
-def _pack(tokenizer, end_id: int, capacity: int, special_as_text: bool):
+def _pack(encoder, end_id: int, capacity: int):
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = Encoder(tokenizer.value, special_as_text), TaskContext.get().partitionId() << 40
+        sequence = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
-            ids, bounds = encoder(batch.column("text"), end_id)
+            ids, bounds = encoder.value(batch.column("text"), end_id)
             doc, start, length, into, offset = np.array(assign(np.diff(bounds), capacity), np.int64).T
             raw = ids.astype("<u4").tobytes()
             tokens = [raw[a * 4 : b * 4] for a, b in zip(bounds[doc] + start, bounds[doc] + start + length, strict=True)]
@@ -73,6 +73,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     at a time where they are read, so nothing is shuffled.
     ``special_as_text`` spells out special tokens that stand in a text.
     """
-    held = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(tokenizer))
+    held = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer, special_as_text))
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack(held, end_id, capacity, special_as_text), schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack(held, end_id, capacity), schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from motorlot.llm.tokens import Encoder, tokenizer_bytes
+from motorlot.llm.tokens import Encoder
 from motorlot.llm.words import slices
 
 BLOCK_IDS = 1 << 20
@@ -42,13 +42,12 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return bits.reshape(-1, width).astype(np.uint32) @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
 
 
-def _write(tokenizer, end_id: int, special_as_text: bool):
+def _write(encoder, end_id: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value, special_as_text)
-        width = max(encoder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
+        width = max(encoder.value.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
         shard, first = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text", 3 * BLOCK_IDS):
-            ids, bounds = encoder(batch.column("text"), end_id)
+            ids, bounds = encoder.value(batch.column("text"), end_id)
             row = [[shard], [first], [width], [batch.column("doc_id")], [bounds[1:]], [pack_ids(ids, width)]]
             yield pa.record_batch([pa.array(v, t) for v, t in zip(row, _TYPES, strict=True)], ["shard", "first", "width", "doc_ids", "ends", "packed"])
             first += len(ids)
@@ -67,10 +66,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, specia
     ``special_as_text`` spells out special tokens that stand in a text.
     """
     spark = docs.sparkSession
-    held = spark.sparkContext.broadcast(tokenizer_bytes(tokenizer))
+    held = spark.sparkContext.broadcast(Encoder(tokenizer, special_as_text))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_write(held, end_id, special_as_text), BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    ordered.mapInArrow(_write(held, end_id), BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
     written = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     sizes = written.groupBy("shard").agg(F.sum(F.element_at("ends", -1)).alias("n_ids"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each writing task
