@@ -26,4 +26,4 @@ def test_job_on_odd_tables(spark, odd, con, name):
     if sql is not None:
         assert_same(df, con, sql)
     else:
-        assert df.count() >= 0
+        assert df.columns and df.count() > 0
