@@ -19,16 +19,18 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from motorlot.llm import slots
 from motorlot.llm.links import linked_classes, similar_pairs
-from motorlot.llm.store import stored
+from motorlot.llm.store import discard, stored
 from motorlot.llm.words import hashed_words, shingles, slices
 
+# Text that is hashed at once; hashing takes some fifty times as much memory.
+SLICE_BYTES = 1 << 18
 # An n-gram in this many documents or more counts as common and comes last in the order.
 COMMON = 16
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Slices of the input with each document's set and the set's 64-bit identity."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         words, bounds = hashed_words(batch.column("text"))
         sets = [shingles(words[a:b], width) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         sums = [(s ^ (s >> np.uint64(29))).sum(dtype=np.uint64) ^ (s * s).sum(dtype=np.uint64) for s in sets]
@@ -111,8 +113,9 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, fragment
     bits = slots.fragment_bits(int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scan = stored(texts.mapInArrow(_scan(bits, width), f"doc_id long, n_shingles long, set_id long, {slots.PACKED}"), "shingles")
-    sets = scan.where("payload is null").select("doc_id", "n_shingles", "set_id")
+    sets = stored(scan.where("payload is null").select("doc_id", "n_shingles", "set_id"), "sets")
     tables = spark.sparkContext.broadcast(slots.tables(scan.where("payload is not null"), bits, 2, COMMON))
+    discard(scan)
 
     first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     prefixes = texts.mapInArrow(_prefixes(tables, percent, width), "doc_id long, member long, n long, keys array<long>, places array<int>")

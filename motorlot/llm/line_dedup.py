@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from motorlot.llm import slots
 from motorlot.llm.links import linked_classes
-from motorlot.llm.store import stored
+from motorlot.llm.store import discard, stored
 from motorlot.llm.words import hash_runs, mix, powers, run_bounds, slices
 
 BANDS, ROWS = 14, 5
@@ -26,6 +26,8 @@ WIDTH = 5
 PARITY = ("p0", "p1", "p2", "p3")
 # Longs in the first level of a sketch.
 COARSE = 16
+# Text that is hashed at once; hashing takes some fifty times as much memory.
+SLICE_BYTES = 1 << 18
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -80,7 +82,7 @@ def _bands(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 def _parsed(batches: Iterator[pa.RecordBatch]):
     """Slices of the input with their lines' texts, numbers, identities, n-grams and where these begin."""
-    for batch in slices(batches, "text", 1 << 20):
+    for batch in slices(batches, "text", SLICE_BYTES):
         codes, starts, ends, text, number = _lines(batch.column("text"))
         if len(starts):
             ids = hash_runs(codes, starts, ends).view(np.int64)
@@ -91,22 +93,24 @@ def _scan(bits: int):
     """A row for each line, and packed band keys by fragment."""
     names = ["doc_id", "number", "line_id", "fragment", "payload"]
 
-    def packed(keys: list[np.ndarray]) -> pa.RecordBatch:
-        fragment, payload = slots.pack(keys, bits)
+    def packed(keys: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
+        fragment, payload = slots.pack(keys, bits, owners)
         none = [pa.nulls(len(fragment), kind) for kind in (pa.int64(), pa.int32(), pa.int64())]
         return pa.record_batch([*none, fragment, payload], names)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, keys = np.zeros(0, np.int64), []
+        keys, owners = [], []
         for batch, text, number, ids, grams, begins in _parsed(batches):
             none = pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())
             yield pa.record_batch([batch.column("doc_id").take(pa.array(text)), pa.array(number, pa.int32()), pa.array(ids), *none], names)
-            keys.append(_bands(grams, begins)[np.unique(ids, return_index=True)[1]].ravel())
+            own, first = np.unique(ids, return_index=True)
+            keys.append(_bands(grams, begins)[first].ravel())
+            owners.append(np.repeat(own, BANDS))
             if sum(map(len, keys)) >= slots.FLUSH:
-                yield packed(keys)
-                keys = []
+                yield packed(keys, owners)
+                keys, owners = [], []
         if keys:
-            yield packed(keys)
+            yield packed(keys, owners)
 
     return task
 
@@ -127,7 +131,7 @@ def _sketch(gram_set: np.ndarray) -> np.ndarray:
 
 
 def _banded(table):
-    """Distinct lines of a slice with those of their band keys that occur again; the first row has all of these and the line's sketch."""
+    """Distinct lines of a slice with those of their band keys that other lines have; the first row has all of these and the line's sketch."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -197,7 +201,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     bits = slots.fragment_bits(int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scan = stored(texts.mapInArrow(_scan(bits), f"doc_id long, number int, line_id long, {slots.PACKED}"), "lines")
-    table = spark.sparkContext.broadcast(slots.tables(scan.where("payload is not null"), bits, 2)[0])
+    table = spark.sparkContext.broadcast(slots.tables(scan.where("payload is not null"), bits, 2, owned=True)[0])
+    numbers = stored(scan.where("payload is null and doc_id is not null").select("doc_id", "number", "line_id"), "numbers")
+    discard(scan)
     groups = texts.mapInArrow(_banded(table), "key long, member long, place int, n long, " + "".join(f"{p} long, " for p in PARITY) + "keys array<long>, sketch array<long>").dropDuplicates(["key", "member"])
 
     def possible(x: str, y: str) -> Column:
@@ -227,8 +233,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return pairs.select("a", "b", "line_a", "line_b").mapInArrow(_similar(percent), "a long, b long")
 
     classes = linked_classes(groups, possible, linked, likely).select(F.col("node").alias("line_id"), "component")
-    lines = scan.where("payload is null and doc_id is not null").select("doc_id", "number", "line_id")
-    placed = lines.join(classes, "line_id", "left").select("doc_id", "number", F.coalesce("component", "line_id").alias("class"))
+    placed = numbers.join(classes, "line_id", "left").select("doc_id", "number", F.coalesce("component", "line_id").alias("class"))
     first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = placed.join(first, "class").where("struct(doc_id, number) != first")
     return later.groupBy("doc_id").agg(F.collect_set("number").alias("repeated"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from motorlot.llm.graph import components
-from motorlot.llm.store import stored
+from motorlot.llm.store import discard, stored
 
 
 def linked_classes(
@@ -52,7 +52,11 @@ def linked_classes(
         open_groups = stored(open_groups.join(groups.where("size(sketch) > 0").select("member", "keys", "sketch"), "member"), "open")
     both = possible("x", "y") & F.expr("x.component != y.component and (y.component = y.main or x.member < y.member)")
     rest = open_groups.where("component != main").alias("x").join(open_groups.alias("y"), "key").where(both & likely("x", "y") if likely else both)
-    more = stored(linked(stored(_pairs(rest).join(tested, ["a", "b"], "left_anti"), "pairs")), "links")
+    pairs = stored(_pairs(rest).join(tested, ["a", "b"], "left_anti"), "pairs")
+    discard(groups)
+    if likely:
+        discard(open_groups)
+    more = stored(linked(pairs), "links")
     return components(links.unionByName(more))
 
 
