@@ -175,17 +175,18 @@ def _wanted(table):
 def _similar(percent: int):
     """The pairs of lines whose full sets are similar."""
 
-    def sets(lines: pa.Array) -> list[np.ndarray]:
-        codes, starts, ends, _, _ = _lines(lines)
+    def sets(lines: pa.Array) -> np.ndarray:
+        """The sets of all lines end to end: a line's row in the first 20 bits, 44 bits of a run's hash in the others."""
+        codes, starts, ends, row, _ = _lines(lines)
         grams, begins = _grams(codes, starts, ends)
-        return [np.unique(grams[i:j]) for i, j in zip(begins[:-1], begins[1:], strict=True)]
+        return np.unique(np.repeat(row.astype(np.uint64) << np.uint64(44), np.diff(begins)) | grams >> np.uint64(20))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "line_a", 1 << 20):
-            both = zip(sets(batch.column("line_a")), sets(batch.column("line_b")), strict=True)
-            sizes = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in both]
-            keep = pa.array([100 * overlap >= percent * (total - overlap) for overlap, total in sizes], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
+        for batch in slices(batches, "line_a", SLICE_BYTES):
+            one, other = sets(batch.column("line_a")), sets(batch.column("line_b"))
+            shared = np.intersect1d(one, other, assume_unique=True)
+            n_one, n_other, overlap = (np.bincount((s >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows) for s in (one, other, shared))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= percent * (n_one + n_other - overlap)))
 
     return task
 
