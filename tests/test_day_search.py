@@ -42,3 +42,14 @@ def test_saved_searches_hold_few_matches(spark):
     assert sorted(map(tuple, found.collect())) == [("ann", 0, 1, "8999"), ("ann", 0, 2, "8998"), ("ann", 1, 1, "1"), ("ann", 1, 2, "0")]
     held = [path for path in found.inputFiles() if "/matches-" in path]
     assert 4 <= spark.read.parquet(*held).count() < 4000
+
+
+def test_search_requests_stop_at_their_own_clock(spark):
+    """Each request looks back from its own end, and a long result still holds each listing once."""
+    ends = [datetime.fromtimestamp(1_700_000_000 + 60 * n) for n in (8000, 5000)]
+    specs = _specs(spark, [(k, "opel", None, None, None, None, None, end) for k, end in enumerate(ends)], "request_id long")
+    found = bulk_search(_listings(spark), specs, ["request_id"], 1000, ["listing_id"])
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == [(k, n + 1, str(last - 1 - n)) for k, last in enumerate((8000, 5000)) for n in range(1000)]
+    held = [path for path in found.inputFiles() if "/matches-" in path]
+    assert 2000 <= spark.read.parquet(*held).count() < 6000
