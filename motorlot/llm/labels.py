@@ -1,4 +1,4 @@
-"""Bounded training samples of labelled documents."""
+"""Labelled documents that models may learn from."""
 
 from __future__ import annotations
 
@@ -10,12 +10,20 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def training_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and 0/1 ``label`` of all labelled documents that aren't held out, each once.
+
+    Labels other than 0 and 1 are left out.
+    """
+    usable = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
+    return usable.dropDuplicates(["doc_id"])
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """Up to ``rows`` labelled documents that aren't held out, with their 0/1 ``label`` as ``label``.
+    """Up to ``rows`` of the documents in :func:`training_labels`, with their ``label``.
 
     They come first in the order of a hash of their ids, a random sample that
-    stays the same.  Labels other than 0 and 1 are left out.
+    stays the same.
     """
-    usable = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
-    chosen = usable.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(rows)
+    chosen = training_labels(labels, label).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(rows)
     return docs.join(F.broadcast(chosen), "doc_id")
