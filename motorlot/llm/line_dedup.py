@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from motorlot.llm import slots
 from motorlot.llm.links import linked_classes
 from motorlot.llm.store import discard, stored
-from motorlot.llm.words import hash_runs, mix, powers, run_bounds, slices
+from motorlot.llm.words import distinct, hash_runs, mix, powers, run_bounds, slices
 
 BANDS, ROWS = 14, 5
 # One changed letter alters as many runs; at five, lines of 49 characters or more still link.
 WIDTH = 5
-PARITY = ("p0", "p1", "p2", "p3")
 # Longs in the first level of a sketch.
-COARSE = 16
+COARSE = 1
 # Text that is hashed at once; hashing takes some fifty times as much memory.
 SLICE_BYTES = 1 << 18
 _EMPTY = np.uint64(2**64 - 1)
@@ -115,23 +114,28 @@ def _scan(bits: int):
     return task
 
 
-def _parity(gram_set: np.ndarray) -> np.ndarray:
-    """256 bits in four longs: whether an odd number of the set's hashes start with each byte."""
-    odd = np.bincount((gram_set >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+def _parity(gram_set: np.ndarray, endings: int = 256) -> np.ndarray:
+    """A bit for each of the hashes' possible endings: whether an odd number of them end so."""
+    odd = np.bincount((gram_set & np.uint64(endings - 1)).astype(np.int64), minlength=endings) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sketch(gram_set: np.ndarray) -> np.ndarray:
-    """The same by each hash's last bits, for 2^10 different endings, then 2^11, ... up to twice the set's size or more."""
-    endings = max(64 * COARSE, 2 << (len(gram_set) - 1).bit_length())
-    levels = [np.bincount((gram_set & np.uint64(endings - 1)).astype(np.int64), minlength=endings) & 1]
-    while len(levels[0]) > 64 * COARSE:
-        levels.insert(0, np.bitwise_xor(*np.split(levels[0], 2)))
-    return np.packbits(np.concatenate(levels).astype(np.uint8)).view(np.int64)
+    """Parities for 2^6 different endings, then 2^7, ... up to twice the set's size or more."""
+    levels = [_parity(gram_set, max(64 * COARSE, 2 << (len(gram_set) - 1).bit_length()))]
+    while (half := len(levels[0]) // 2) >= COARSE:
+        levels.insert(0, levels[0][:half] ^ levels[0][half:])
+    return np.concatenate(levels)
+
+
+def _outline(gram_set: np.ndarray) -> np.ndarray:
+    """The coarsest level of the sketch that has two bits or more for three hashes."""
+    longs = 1 << (len(gram_set) // 96).bit_length()
+    return _sketch(gram_set)[longs - COARSE :][:longs]
 
 
 def _banded(table):
-    """Distinct lines of a slice with those of their band keys that other lines have; the first row has all of these and the line's sketch."""
+    """Distinct lines of a slice, once for each of their band keys that other lines have too."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -144,16 +148,13 @@ def _banded(table):
             if not len(some):
                 continue
             seen.update(ids[first[some]].tolist())
-            sets = [np.unique(grams[begins[k] : begins[k + 1]]) for k in first[some]]
-            parity, n = np.stack([_parity(s) for s in sets]), np.array([len(s) for s in sets])
+            sets = [distinct(grams[begins[k] : begins[k + 1]]) for k in first[some]]
+            outlines = [_outline(s) for s in sets]
+            bounds = pa.array(np.cumsum([0, *map(len, outlines)]), pa.int32())
             line, band = np.nonzero(again[some])
-            columns = [keys[some][line, band].view(np.int64), ids[first[some]][line], np.zeros(len(line), np.int32), n[line], *parity[line].T]
-            sketches = [_sketch(s) for s in sets]
-            sizes = np.zeros(len(line), np.int32)
-            sizes[np.unique(line, return_index=True)[1]] = [len(s) for s in sketches]
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate(sketches)))
-            own = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, again[some].sum(1)[line], 0))]), pa.int32()), columns[0])
-            yield pa.record_batch([*(pa.array(x) for x in columns), own, lists], ["key", "member", "place", "n", *PARITY, "keys", "sketch"])
+            columns = [keys[some][line, band].view(np.int64), ids[first[some]][line], np.array([len(s) for s in sets], np.int32)[line]]
+            outline = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(outlines))).take(pa.array(line))
+            yield pa.record_batch([*(pa.array(x) for x in columns), outline], ["key", "member", "n", "outline"])
 
     return task
 
@@ -175,18 +176,19 @@ def _wanted(table):
 def _similar(percent: int):
     """The pairs of lines whose full sets are similar."""
 
-    def sets(lines: pa.Array) -> np.ndarray:
-        """The sets of all lines end to end: a line's row in the first 20 bits, 44 bits of a run's hash in the others."""
+    def sets(lines: pa.Array, side: int) -> np.ndarray:
+        """The sets of all lines end to end: a line's row in the first 19 bits, 44 bits of a run's hash, the side in the last."""
         codes, starts, ends, row, _ = _lines(lines)
         grams, begins = _grams(codes, starts, ends)
-        return np.unique(np.repeat(row.astype(np.uint64) << np.uint64(44), np.diff(begins)) | grams >> np.uint64(20))
+        rows = np.repeat(row.astype(np.uint64) << np.uint64(45), np.diff(begins))
+        return rows | grams >> np.uint64(20) << np.uint64(1) | np.uint64(side)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "line_a", SLICE_BYTES):
-            one, other = sets(batch.column("line_a")), sets(batch.column("line_b"))
-            shared = np.intersect1d(one, other, assume_unique=True)
-            n_one, n_other, overlap = (np.bincount((s >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows) for s in (one, other, shared))
-            yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= percent * (n_one + n_other - overlap)))
+            runs = distinct(np.concatenate([sets(batch.column("line_a"), 0), sets(batch.column("line_b"), 1)]))
+            both = runs[1:][runs[1:] >> np.uint64(1) == runs[:-1] >> np.uint64(1)]
+            total, overlap = (np.bincount((s >> np.uint64(45)).astype(np.int64), minlength=batch.num_rows) for s in (runs, both))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= percent * (total - overlap)))
 
     return task
 
@@ -205,26 +207,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     table = spark.sparkContext.broadcast(slots.tables(scan.where("payload is not null"), bits, 2, owned=True)[0])
     numbers = stored(scan.where("payload is null and doc_id is not null").select("doc_id", "number", "line_id"), "numbers")
     discard(scan)
-    groups = texts.mapInArrow(_banded(table), "key long, member long, place int, n long, " + "".join(f"{p} long, " for p in PARITY) + "keys array<long>, sketch array<long>").dropDuplicates(["key", "member"])
+    groups = texts.mapInArrow(_banded(table), "key long, member long, n int, outline array<long>").withColumn("place", F.lit(0))
 
     def possible(x: str, y: str) -> Column:
-        """Each bit that differs stands for a run of characters that only one of the lines has."""
-        return near(sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0)), x, y)
+        """Sizes, and each bit that differs, stand for runs of characters that only one of the lines has."""
+        one, other = f"{x}.outline", f"{y}.outline"
+        few, many = f"least(size({one}), size({other}))", f"greatest(size({one}), size({other}))"
+        # The longer outline is folded to the length of the shorter one.
+        folded = " ^ ".join(f"{o}[k] ^ if(size({o}) > {few}, {o}[k + {few}], 0L)" for o in (one, other))
+        apart = f"if({many} > 2 * {few}, 0, aggregate(sequence(0, {few} - 1), 0, (total, k) -> total + bit_count({folded})))"
+        return near(F.abs(F.col(f"{x}.n") - F.col(f"{y}.n")), x, y) & near(F.expr(apart), x, y)
 
     def near(apart: Column, x: str, y: str) -> Column:
         return apart * (100 + percent) <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
-    def likely(x: str, y: str) -> Column:
-        """The same by sketches: first by their coarsest level, then by the finest one that both have."""
-        a, b = f"{x}.sketch", f"{y}.sketch"
-        coarse = F.expr(" + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(COARSE)))
-        # A level of n longs starts at position n - COARSE.
-        size = f"least(size({a}), size({b}))"
-        places = f"sequence(({size} - {COARSE}) div 2, {size} - 1)"
-        fine = F.expr(f"if({size} > {COARSE}, aggregate({places}, 0L, (total, k) -> total + bit_count({a}[cast(k as int)] ^ {b}[cast(k as int)])), 0L)")
-        # Two lines that share several keys meet in each of those groups; the first one counts.
-        return near(coarse, x, y) & F.expr(f"array_intersect({x}.keys, {y}.keys)[0] = {x}.key") & near(fine, x, y)
-
     def linked(pairs: DataFrame) -> DataFrame:
         members = pairs.select(F.explode(F.array("a", "b")).alias("member"))
         wanted = spark.sparkContext.broadcast(slots.tables(members.mapInArrow(slots.pack_column("member", bits), slots.PACKED), bits, 1)[0])
@@ -233,11 +229,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             pairs = pairs.join(lines.select(F.col("member").alias(end), F.col("line").alias(f"line_{end}")), end)
         return pairs.select("a", "b", "line_a", "line_b").mapInArrow(_similar(percent), "a long, b long")
 
-    classes = linked_classes(groups, possible, linked, likely).select(F.col("node").alias("line_id"), "component")
+    classes = linked_classes(groups, possible, linked).select(F.col("node").alias("line_id"), "component")
     placed = numbers.join(classes, "line_id", "left").select("doc_id", "number", F.coalesce("component", "line_id").alias("class"))
     first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = placed.join(first, "class").where("struct(doc_id, number) != first")
-    return later.groupBy("doc_id").agg(F.collect_set("number").alias("repeated"))
+    repeated = stored(later.groupBy("doc_id").agg(F.collect_set("number").alias("repeated")), "repeated")
+    discard(numbers)
+    return repeated
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -4,70 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from motorlot.llm.graph import components
 from motorlot.llm.store import discard, stored
 
 
-def linked_classes(
-    groups: DataFrame,
-    possible: Callable[[str, str], Column],
-    linked: Callable[[DataFrame], DataFrame],
-    likely: Callable[[str, str], Column] | None = None,
-) -> DataFrame:
+def linked_classes(groups: DataFrame, possible: Callable[[str, str], Column], linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node``, ``component`` of all members that link with another member of one of their groups.
 
     ``groups`` has a ``key``, a long ``member``, an int ``place`` and whatever
-    columns ``possible`` reads.  ``possible(x, y)`` is a cheap condition on two
-    rows under the aliases x and y that every linked pair meets in at least one
-    group.  ``linked`` takes pairs ``a``, ``b`` and returns those that link.
+    columns ``possible`` reads; repeated rows count once.  ``possible(x, y)`` is a
+    cheap condition on two rows under the names x and y that every linked pair
+    meets in at least one group.  ``linked`` takes pairs ``a``, ``b`` and returns
+    those that link.
 
     First each group is tested against one member only, the one with the lowest
     place: in a large group of copies that leaves a single class.  Then only
     members outside the centre's class are tested against members of other
     classes, so no link between classes is missed and a group of n copies costs
     n tests, not n squared.
-
-    ``likely`` is a sharper condition for these later tests, on two more columns
-    of ``groups``: the arrays ``keys``, all groups of a member, and ``sketch``.
-    They are filled in one row of each member and empty in its others, so that
-    only groups with several classes carry them all.
     """
-    groups = stored(groups, "groups")
-    centre = groups.groupBy("key").agg(F.min(F.struct("place", "member", *_others(groups))).alias("c"), F.count("*").alias("n"))
-    centre = centre.where("n > 1").select("key", "c.*")
-    tested = _pairs(groups.alias("x").join(centre.alias("y"), "key").where(possible("x", "y")))
-    tested = stored(tested, "pairs")
+    by_place = Window.partitionBy("key").orderBy("place", "member")
+    rows = groups.select("*", F.lag("member").over(by_place).alias("before")).where("before is null or before != member").drop("before")
+    beside = [F.lag("member", 2), F.lag("member"), F.lead("member"), F.lead("member", 2)]
+    rows = rows.select(
+        F.struct(*groups.columns).alias("x"), F.first(F.struct(*groups.columns)).over(by_place).alias("y"), F.array(*(m.over(by_place) for m in beside)).alias("beside"), "key"
+    )
+    centre = F.when(F.expr("x.member != y.member") & possible("x", "y"), F.col("y.member"))
+    # In a group of two, the test against the centre is the only one.
+    several = F.size(F.array_compact("beside")) > 1
+    groups = stored(rows.select("x.*", centre.alias("centre"), several.alias("several")).where("centre is not null or several"), "groups")
+    tested = stored(_pairs(groups.where("centre is not null"), "member", "centre"), "pairs")
     links = stored(linked(tested), "links")
     classes = stored(components(links), "classes")
 
-    labels = classes.withColumnRenamed("node", "member")
-    named = groups.drop("keys", "sketch").join(labels, "member", "left").withColumn("component", F.coalesce("component", "member"))
-    split = named.groupBy("key").agg(
-        F.min(F.struct("place", "member", "component"))["component"].alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    open_groups = named.join(split.where("low != high").select("key", "main"), "key")
-    if likely:
-        open_groups = stored(open_groups.join(groups.where("size(sketch) > 0").select("member", "keys", "sketch"), "member"), "open")
-    both = possible("x", "y") & F.expr("x.component != y.component and (y.component = y.main or x.member < y.member)")
-    rest = open_groups.where("component != main").alias("x").join(open_groups.alias("y"), "key").where(both & likely("x", "y") if likely else both)
-    pairs = stored(_pairs(rest).join(tested, ["a", "b"], "left_anti"), "pairs")
+    named = groups.where("several").drop("centre", "several").join(classes.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    group = Window.partitionBy("key")
+    main = F.min(F.struct("place", "member", "component")).over(group)["component"]
+    split = named.withColumns({"main": main, "low": F.min("component").over(group), "high": F.max("component").over(group)})
+    open_groups = split.where("low != high").drop("low", "high")
+    apart = F.expr("x.component != y.component and (y.component = y.main or x.member < y.member)")
+    rest = open_groups.where("component != main").alias("x").join(open_groups.alias("y"), "key").where(apart & possible("x", "y"))
+    pairs = stored(_pairs(rest, "x.member", "y.member").join(tested, ["a", "b"], "left_anti"), "pairs")
     discard(groups)
-    if likely:
-        discard(open_groups)
     more = stored(linked(pairs), "links")
     return components(links.unionByName(more))
 
 
-def _others(groups: DataFrame) -> list[str]:
-    return [c for c in groups.columns if c not in ("key", "place", "member", "keys", "sketch")]
-
-
-def _pairs(joined: DataFrame) -> DataFrame:
-    """Distinct pairs of two different members, the smaller first."""
-    ends = F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")
-    return joined.select(*ends).where("a != b").distinct()
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Distinct pairs of the members in two columns, the smaller first."""
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:

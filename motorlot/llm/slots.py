@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from motorlot.llm.store import shuffles_removed
+from motorlot.llm.words import distinct
 
 # 2^27 slots: each table takes 16 MB, at any size of the data.
 SLOT_BITS = 27
@@ -44,7 +45,7 @@ def pack(hashes: list[np.ndarray], bits: int, owners: list[np.ndarray] | None =
         keys.sort()
         tags = np.zeros(0, "<u2")
     else:
-        owned = np.unique(keys << OWNER_BITS | np.concatenate(owners).view(np.int64) & ((1 << OWNER_BITS) - 1))
+        owned = distinct(keys << OWNER_BITS | np.concatenate(owners).view(np.int64) & ((1 << OWNER_BITS) - 1))
         keys, tags = owned >> OWNER_BITS, (owned & ((1 << OWNER_BITS) - 1)).astype("<u2")
     within = KEY_BITS - bits
     cuts = np.searchsorted(keys >> within, np.arange((1 << bits) + 1))
@@ -85,7 +86,7 @@ def tables(packed: DataFrame, bits: int, *least: int, owned: bool = False) -> li
 
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         within = np.concatenate([keys_in(payload) for payload in table.column("payload")])
-        keys, counts = np.unique(np.unique(within) >> OWNER_BITS if owned else within, return_counts=True)
+        keys, counts = np.unique(distinct(within) >> OWNER_BITS if owned else within, return_counts=True)
         marks = np.zeros((len(least), 1 << (SLOT_BITS - bits)), bool)
         for k, n in enumerate(least):
             marks[k, keys[counts >= n] >> (KEY_BITS - SLOT_BITS)] = True

@@ -69,6 +69,13 @@ def test_short_lines_that_differ_in_one_letter_are_repeats(spark):
     assert [(r.doc_id, r.repeated) for r in repeated_lines(docs).collect()] == [(1, [0])]
 
 
+def test_line_dedup_holds_only_its_result(spark):
+    """Tables of all lines are gone before the texts are read and shuffled again."""
+    found = repeated_lines(documents(spark, ["one line\nanother one", "another one\none line", "a third line"]))
+    assert {re.search(r"motorlot-work/(\w+)-", path)[1] for path in found.inputFiles()} == {"repeated"}
+    assert [(r.doc_id, sorted(r.repeated)) for r in found.collect()] == [(1, [0, 1])]
+
+
 @pytest.mark.parametrize("per_task", [1_000_000, 40])
 def test_components_of_chains_and_stars(spark, per_task):
     rng = np.random.default_rng(3)
