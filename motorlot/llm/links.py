@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from motorlot.llm.graph import components
 from motorlot.llm.store import discard, stored
 
+# Earlier keys that a member carries along, to tell whether another one has met it already.
+EARLIER = 8
+
 
 def linked_classes(groups: DataFrame, possible: Callable[[str, str], Column], linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node``, ``component`` of all members that link with another member of one of their groups.
@@ -16,14 +19,16 @@ def linked_classes(groups: DataFrame, possible: Callable[[str, str], Column], li
     ``groups`` has a ``key``, a long ``member``, an int ``place`` and whatever
     columns ``possible`` reads; repeated rows count once.  ``possible(x, y)`` is a
     cheap condition on two rows under the names x and y that every linked pair
-    meets in at least one group.  ``linked`` takes pairs ``a``, ``b`` and returns
-    those that link.
+    meets in the first group they share, by place and then key; that order has to be
+    the same for all members.  ``linked`` takes pairs ``a``, ``b`` and returns those
+    that link.
 
     First each group is tested against one member only, the one with the lowest
     place: in a large group of copies that leaves a single class.  Then only
     members outside the centre's class are tested against members of other
     classes, so no link between classes is missed and a group of n copies costs
-    n tests, not n squared.
+    n tests, not n squared.  Members that share many groups meet in the first of
+    them, not in each.
     """
     by_place = Window.partitionBy("key").orderBy("place", "member")
     rows = groups.select("*", F.lag("member").over(by_place).alias("before")).where("before is null or before != member").drop("before")
@@ -39,12 +44,14 @@ def linked_classes(groups: DataFrame, possible: Callable[[str, str], Column], li
     links = stored(linked(tested), "links")
     classes = stored(components(links), "classes")
 
-    named = groups.where("several").drop("centre", "several").join(classes.withColumnRenamed("node", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    earlier = Window.partitionBy("member").orderBy("place", "key").rowsBetween(-EARLIER, -1)
+    named = groups.where("several").drop("centre", "several").join(classes.withColumnRenamed("node", "member"), "member", "left")
+    named = named.withColumns({"component": F.coalesce("component", "member"), "earlier": F.collect_list("key").over(earlier)})
     group = Window.partitionBy("key")
     main = F.min(F.struct("place", "member", "component")).over(group)["component"]
     split = named.withColumns({"main": main, "low": F.min("component").over(group), "high": F.max("component").over(group)})
     open_groups = split.where("low != high").drop("low", "high")
-    apart = F.expr("x.component != y.component and (y.component = y.main or x.member < y.member)")
+    apart = F.expr("x.component != y.component and (y.component = y.main or x.member < y.member) and not arrays_overlap(x.earlier, y.earlier)")
     rest = open_groups.where("component != main").alias("x").join(open_groups.alias("y"), "key").where(apart & possible("x", "y"))
     pairs = stored(_pairs(rest, "x.member", "y.member").join(tested, ["a", "b"], "left_anti"), "pairs")
     discard(groups)

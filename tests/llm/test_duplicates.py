@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from motorlot.llm.graph import components
 from motorlot.llm.jaccard import similar_classes
 from motorlot.llm.line_dedup import drop_repeated_lines, repeated_lines
+from motorlot.llm.links import linked_classes
 from tests.llm.rows import documents, odd_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,3 +85,18 @@ def test_components_of_chains_and_stars(spark, per_task):
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long"), per_task).collect()}
     assert found == {k: 0 for k in range(1, 61)} | {k: 100 for k in range(101, 160)}
     assert components(spark.createDataFrame([], "a long, b long")).select(F.max("node")).first()[0] is None
+
+
+def test_members_meet_in_the_first_group_they_share(spark):
+    """Twenty members share twelve groups; a pair that the first one rules out isn't tried again in the others."""
+    rows = [(key, member, key, key > 0) for key in range(12) for member in range(20)]
+    groups = spark.createDataFrame(rows, "key long, member long, place int, open boolean")
+    tried = []
+
+    def linked(pairs):
+        tried.append({(r.a, r.b) for r in pairs.collect()})
+        return pairs.where("a = 0 and b = 1")
+
+    found = linked_classes(groups, lambda x, y: F.col(f"{x}.open") & F.col(f"{y}.open"), linked)
+    assert [(r.node, r.component) for r in found.collect()] == [(1, 0)]
+    assert tried == [{(0, k) for k in range(1, 20)}, set()]
