@@ -129,8 +129,8 @@ def _sketch(gram_set: np.ndarray) -> np.ndarray:
 
 
 def _outline(gram_set: np.ndarray) -> np.ndarray:
-    """The coarsest level of the sketch that has two bits or more for three hashes."""
-    longs = 1 << (len(gram_set) // 96).bit_length()
+    """The coarsest level of the sketch that has four bits or more for three hashes."""
+    longs = 1 << (len(gram_set) // 48).bit_length()
     return _sketch(gram_set)[longs - COARSE :][:longs]
 
 
